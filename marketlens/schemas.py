@@ -77,6 +77,12 @@ DAILY = T.StructType(
     ]
 )
 
+
+def extended(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
+    """A copy of ``schema`` with extra nullable fields appended (the original is left as is)."""
+    return T.StructType(list(schema.fields) + [T.StructField(n, t) for n, t in fields])
+
+
 # Input tables by name, with the column that is their primary key.
 TRADE_TABLES = {
     "mt4_trades": (MT4_TRADES, "ticket"),
