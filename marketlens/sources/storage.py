@@ -42,16 +42,21 @@ def table_is_missing_or_empty(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def append_partitioned(df: DataFrame, path: str, day_col: str, sort_cols: list[str]) -> None:
+def append_partitioned(df: DataFrame, path: str, day_col: str, sort_cols: list[str],
+                       files_per_day: int = 1) -> None:
     """Appends ``df`` partitioned by ``day_col``, each file sorted by ``sort_cols``.
 
-    Range partitioning on (day, sort keys) lets a large day spread over many
-    tasks while each task writes few files, and sorted files let Parquet
-    skip row groups by min/max on later reads.
+    Days are hash-spread over all shuffle partitions, so many small days are
+    written in parallel, one file each.  ``files_per_day`` > 1 also spreads
+    each day over that many tasks by a hash of the sort keys, for tables
+    whose days are too large for one task.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(day_col)]
+    if files_per_day > 1:
+        keys.append(F.pmod(F.xxhash64(*sort_cols), F.lit(files_per_day)))
     (
-        df.repartitionByRange(n, day_col, *sort_cols)
+        df.repartition(n, *keys)
         .sortWithinPartitions(day_col, *sort_cols)
         .write.mode("append")
         .partitionBy(day_col)
@@ -60,9 +65,11 @@ def append_partitioned(df: DataFrame, path: str, day_col: str, sort_cols: list[s
 
 
 def write_sorted(df: DataFrame, path: str, sort_cols: list[str], mode: str = "append") -> None:
-    """Writes an unpartitioned table, range-partitioned and sorted by ``sort_cols``."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).write.mode(mode).parquet(path)
+    """Writes an unpartitioned table range-partitioned and sorted by ``sort_cols``.
+
+    No partition count is fixed, so adaptive execution sizes the output files.
+    """
+    df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).write.mode(mode).parquet(path)
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
