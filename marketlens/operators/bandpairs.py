@@ -41,27 +41,30 @@ def _with_micros(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn("_t", timefn.epoch_micros(F.col(time_col)))
 
 
-def _halo_bins(t: Column, bin_us: int, band_us: int) -> Column:
-    """Neighbour bins whose anchors may pair with a row at ``t`` (never its own bin)."""
+def _anchors_and_halo(df: DataFrame, bin_us: int, band_us: int, halo_filter: Column | None = None) -> DataFrame:
+    """Each row once in its own bin (``_anchor`` true) plus copies in neighbour bins (false).
+
+    A row is copied to a neighbour bin only when it lies within the band of
+    that bin's edge.  One ``explode`` produces all copies, so the upstream
+    plan is computed once.
+    """
+    t = F.col("_t")
     b = _floor_div(t, bin_us)
-    return F.filter(
+    halo_ok = F.lit(True) if halo_filter is None else halo_filter
+
+    def route(bin_col: Column, anchor: bool) -> Column:
+        return F.struct(bin_col.alias("bin"), F.lit(anchor).alias("anchor"))
+
+    routes = F.filter(
         F.array(
-            F.when(t - b * bin_us <= band_us, b - 1),
-            F.when((b + 1) * bin_us - t <= band_us, b + 1),
+            route(b, True),
+            F.when(halo_ok & (t - b * bin_us <= band_us), route(b - 1, False)),
+            F.when(halo_ok & ((b + 1) * bin_us - t <= band_us), route(b + 1, False)),
         ),
         lambda x: x.isNotNull(),
     )
-
-
-def _anchors_and_halo(df: DataFrame, bin_us: int, band_us: int, halo_filter: Column | None = None) -> DataFrame:
-    """Each row once in its own bin (``_anchor`` true) plus copies in neighbour bins (false)."""
-    anchors = df.withColumn("_bin", _floor_div(F.col("_t"), bin_us)).withColumn("_anchor", F.lit(True))
-    halo_src = df if halo_filter is None else df.where(halo_filter)
-    halo = (
-        halo_src.withColumn("_bin", F.explode(_halo_bins(F.col("_t"), bin_us, band_us)))
-        .withColumn("_anchor", F.lit(False))
-    )
-    return anchors.unionByName(halo)
+    return df.withColumn("_r", F.explode(routes)).select(
+        *df.columns, F.col("_r.bin").alias("_bin"), F.col("_r.anchor").alias("_anchor"))
 
 
 def _band_window(*keys: str, band_us: int):

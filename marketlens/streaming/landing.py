@@ -5,8 +5,8 @@
   across stops and restarts (file sink plus checkpoint).
 * :func:`start_hourly_stream` keeps the hourly series current: a batch adds
   its rows for hours the series has not seen, however late they arrive,
-  and a seen hour never gains rows.  The set of seen hours is the
-  streaming state (one flag per hour); a watermark is not used because it
+  and a seen hour never gains rows.  The streaming state is the set of
+  seen hours, kept per Moscow day; a watermark is not used because it
   would drop late hours.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import sys
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens import schemas
+from marketlens.functions import timefn
 from marketlens.operators import quotes as q
 from marketlens.session import new_run_dir
 from marketlens.sources import storage
@@ -47,21 +49,24 @@ def start_raw_landing(spark: SparkSession, source: str, raw_log: str, rejects: s
 
 
 def _first_batch_wins(key: tuple, batches, state: GroupState):
-    """Emits an hour's rows only in the first batch that contains the hour."""
-    if state.exists:
+    """Emits a day's rows for the hours no earlier batch contained; the state is the day's seen hours."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    seen = set(state.get[0]) if state.exists else set()
+    fresh = pdf[~pdf["_h"].isin(seen)]
+    if fresh.empty:
         return
-    state.update((True,))
-    for pdf in batches:
-        yield pdf
+    state.update((sorted(seen | set(fresh["_h"].tolist())),))
+    yield fresh[["date_time", "currency_pair", "rate"]]
 
 
 def start_hourly_stream(spark: SparkSession, source: str, hourly: str, rejects: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
     """Starts the hourly-series query and the reject query."""
     acc, rej = _split(read_stream(spark, source, schemas.RESPONSES, max_files_per_trigger))
-    rows = q.normalize(acc)
-    fresh = rows.groupBy("date_time").applyInPandasWithState(
-        _first_batch_wins, "date_time timestamp_ntz, currency_pair string, rate double", "seen boolean",
+    rows = q.normalize(acc).withColumn("_h", timefn.epoch_seconds(F.col("date_time")).cast("bigint")).withColumn(
+        "day", F.col("date_time").cast("date"))
+    fresh = rows.groupBy("day").applyInPandasWithState(
+        _first_batch_wins, "date_time timestamp_ntz, currency_pair string, rate double", "hours array<bigint>",
         "append", GroupStateTimeout.NoTimeout,
     ).withColumn("day", F.col("date_time").cast("date"))
     return [

@@ -15,9 +15,10 @@ boundaries were.
   deals and its pair count so far; each batch appends the count's
   increment.  A pair is counted in the bin of its earlier deal, so late
   deals pair with anything already seen.
-* Coordinated accounts: open trades of both platforms are keyed by (slot,
-  symbol); the group keeps its trades and appends an account pair when its
-  match count first rises above the threshold.
+* Coordinated accounts: open trades of both platforms are keyed by symbol
+  and an hour window of slots; the group keeps its trades and appends
+  an account pair when its match count in one slot first rises above the
+  threshold.
 
 No watermark is used: the rules accept data however late it arrives, so
 state grows with the number of distinct trades.  On a cluster use the
@@ -47,7 +48,10 @@ from marketlens.sources.tables import read_table
 from marketlens.streaming.pairstate import band_pairs_from_anchors, opposite_counts
 from marketlens.streaming.runner import await_all, read_stream, source_path, write_parquet
 
-STREAM_BIN_SECONDS = 300
+# Coarse bins and windows keep the number of stateful groups (each costs a Python call per batch) small,
+# while still bounding every group by time.
+STREAM_BIN_SECONDS = 3600
+SLOT_WINDOW_SECONDS = 3600
 
 INCREMENTS_SCHEMA = T.StructType([T.StructField("login", T.IntegerType()), T.StructField("increment", T.LongType())])
 PAIRS_SCHEMA = T.StructType([T.StructField("login1", T.IntegerType()), T.StructField("login2", T.IntegerType())])
@@ -134,7 +138,7 @@ def pair_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- coordinated accounts
 
-SLOT_STATE = "uid array<string>, login array<int>, action array<int>"
+SLOT_STATE = "uid array<string>, login array<int>, action array<int>, slot array<bigint>"
 
 
 def _emit_crossings(threshold: int):
@@ -143,20 +147,23 @@ def _emit_crossings(threshold: int):
     def fn(key: tuple, batches, state: GroupState):
         pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("uid")
         if state.exists:
-            uid, login, action = state.get
+            uid, login, action, slot = (list(x) for x in state.get)
         else:
-            uid, login, action = [], [], []
+            uid, login, action, slot = [], [], [], []
         pdf = pdf[~pdf["uid"].isin(set(uid))]
         if pdf.empty:
             return
-        before = opposite_counts(np.array(login, dtype=np.int64), np.array(action, dtype=np.int64),
-                                 threshold, heavy)
-        uid = list(uid) + pdf["uid"].tolist()
-        login = list(login) + pdf["login"].tolist()
-        action = list(action) + pdf["action"].tolist()
-        after = opposite_counts(np.array(login, dtype=np.int64), np.array(action, dtype=np.int64), threshold, heavy)
-        state.update((uid, login, action))
-        crossed = [p for p, n in after.items() if n > threshold and before.get(p, 0) <= threshold]
+        old_login, old_action, old_slot = (np.array(x, dtype=np.int64) for x in (login, action, slot))
+        crossed = []
+        for s_, part in pdf.groupby("_slot"):
+            keep = old_slot == s_
+            ol, oa = old_login[keep], old_action[keep]
+            before = opposite_counts(ol, oa, threshold, heavy)
+            after = opposite_counts(np.concatenate([ol, part["login"].to_numpy(np.int64)]),
+                                    np.concatenate([oa, part["action"].to_numpy(np.int64)]), threshold, heavy)
+            crossed += [p for p, n in after.items() if n > threshold and before.get(p, 0) <= threshold]
+        state.update((uid + pdf["uid"].tolist(), login + pdf["login"].tolist(),
+                      action + pdf["action"].tolist(), slot + pdf["_slot"].tolist()))
         if crossed:
             yield pd.DataFrame(crossed, columns=["login1", "login2"])
     return fn
@@ -179,10 +186,12 @@ def start_coordinated_pairs_stream(spark: SparkSession, mt4_source: str, mt5_sou
         t5 = t5.where(F.col("positionid").isNotNull())
     t5 = t5.select("login", "action", F.col("time").alias("open_time"), "symbol",
                    F.concat(F.lit("MT5:"), F.col("deal").cast("string")).alias("uid"))
-    u = t4.unionByName(t5).withColumn("time_bucket", timefn.floor_to_seconds(F.col("open_time"), 30)).where(
-        F.col("time_bucket").isNotNull() & F.col("symbol").isNotNull() & F.col("action").isNotNull()
-        & F.col("login").isNotNull())
-    pairs = u.groupBy("time_bucket", "symbol").applyInPandasWithState(
+    slot = timefn.epoch_seconds(timefn.floor_to_seconds(F.col("open_time"), 30)).cast("bigint")
+    u = t4.unionByName(t5).withColumn("_slot", slot).where(
+        F.col("_slot").isNotNull() & F.col("symbol").isNotNull() & F.col("action").isNotNull()
+        & F.col("login").isNotNull()).withColumn("_window", F.floor(F.col("_slot") / SLOT_WINDOW_SECONDS))
+    pairs = u.select("symbol", "_window", "_slot", "login", "action", "uid").groupBy(
+        "symbol", "_window").applyInPandasWithState(
         _emit_crossings(threshold), PAIRS_SCHEMA, SLOT_STATE, "append", GroupStateTimeout.NoTimeout)
     return write_parquet(pairs, out, checkpoint)
 
