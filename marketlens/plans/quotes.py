@@ -50,7 +50,10 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, schema, keys: l
     rows = rows.withColumn("day", F.col("date_time").cast("date"))
     if storage.path_exists(spark, path):
         stored = spark.read.schema(schemas.extended(schema, ("day", T.DateType()))).parquet(path)
-        cond = [rows[k].eqNullSafe(stored[k]) for k in ["day", *keys]]
+        # day and date_time are never null; plain equality on the partition column lets dynamic
+        # partition pruning read only the stored days that the new rows fall on.
+        cond = [rows["day"] == stored["day"], rows["date_time"] == stored["date_time"]]
+        cond += [rows[k].eqNullSafe(stored[k]) for k in keys if k != "date_time"]
         rows = rows.join(stored.select("day", *keys).distinct(), cond, "left_anti")
     storage.append_partitioned(rows, path, "day", ["date_time"])
 
@@ -111,6 +114,26 @@ def rollup_step(spark: SparkSession, hourly: DataFrame, history: str, staging: s
     return staged
 
 
+def rollup_stored_step(spark: SparkSession, hourly: str, history: str, staging: str,
+                       complete_days_only: bool = False) -> DataFrame:
+    """:func:`rollup_step` over the stored hourly series, reading only days after the high-water mark.
+
+    The mark is a scalar subquery on the history, used as a partition filter
+    on the series' ``day`` column, so old days are never listed or read.
+    """
+    hist = read_history(spark, history)
+    stored = storage.read_or_empty(spark, hourly, schemas.extended(schemas.HOURLY, ("day", T.DateType())))
+    fresh = stored.where(F.col("day") > q.high_water_mark(hist)).select("date_time", "currency_pair", "rate")
+    if complete_days_only:
+        last = stored.agg(F.max("day")).scalar()
+        fresh = fresh.where(F.col("date_time").cast("date") < last)
+    rows = q.rollup_rows(fresh, hist)
+    rows.write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(schemas.DAILY).parquet(staging)
+    storage.write_sorted(staged, history, ["date", "currency_pair"], mode="append")
+    return staged
+
+
 def merge_step(spark: SparkSession, fresh: DataFrame, history: str, staging: str) -> DataFrame:
     """Upserts ``fresh`` into ``history`` by key; the merged table is staged, then replaces the old one."""
     merged = q.merge_history(read_history(spark, history), fresh)
@@ -133,7 +156,7 @@ def run_history_job(spark: SparkSession, range_responses: DataFrame, out: str,
                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Backfills once, then appends rounded daily averages of ``<out>/hourly``; returns the history."""
     backfill_once(spark, range_responses, f"{out}/history", f"{out}/range_rejects", as_of)
-    rollup_step(spark, read_hourly(spark, f"{out}/hourly"), f"{out}/history", f"{out}/_staged_rollup")
+    rollup_stored_step(spark, f"{out}/hourly", f"{out}/history", f"{out}/_staged_rollup")
     return read_history(spark, f"{out}/history")
 
 
@@ -163,8 +186,8 @@ def daily_quote_rollup(spark: SparkSession, tables_dir: str, as_of: dt.date = DE
     out = out_dir or new_run_dir(spark, "daily_rollup")
     run_live_job(spark, _live(spark, tables_dir), out)
     backfill_once(spark, _range(spark, tables_dir), f"{out}/history", f"{out}/range_rejects", as_of)
-    return rollup_step(spark, read_hourly(spark, f"{out}/hourly"), f"{out}/history", f"{out}/_staged_rollup",
-                       complete_days_only)
+    return rollup_stored_step(spark, f"{out}/hourly", f"{out}/history", f"{out}/_staged_rollup",
+                              complete_days_only)
 
 
 def complete_day_rollup(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
