@@ -58,12 +58,23 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, schema, keys: l
     storage.append_partitioned(rows, path, "day", ["date_time"])
 
 
-def land_responses(spark: SparkSession, responses: DataFrame, raw_log: str, rejects: str) -> None:
+class RejectedResponses(RuntimeError):
+    """Raised by a landing step that was told to fail on any rejected response."""
+
+
+def land_responses(spark: SparkSession, responses: DataFrame, raw_log: str, rejects: str,
+                   fail_on_reject: bool = False) -> None:
     """Appends accepted responses unchanged to the raw log and rejected ones, with a reason, apart.
 
     Repeated input rows stay repeated; rows already landed by an earlier run
-    of the same input are not landed again.
+    of the same input are not landed again.  With ``fail_on_reject`` (the
+    single-response behaviour of a polling job) any rejected response raises
+    before anything is written.
     """
+    if fail_on_reject:
+        bad = q.rejected(responses).select("reason").limit(1).collect()
+        if bad:
+            raise RejectedResponses(f"response rejected: {bad[0].reason}")
     c = q.classify(responses).drop("_v")
     accepted = c.where(F.col("reason") == "ok").select("date_time", "raw_response")
     rejected = c.where(F.col("reason") != "ok").select("date_time", "http_status", "raw_response", "reason")

@@ -19,7 +19,7 @@ from marketlens.operators import bandpairs, crossaccount, graph, quality
 from marketlens.operators import trades as tr
 from marketlens.session import new_run_dir
 from marketlens.sources import storage
-from marketlens.sources.tables import read_table, read_trades
+from marketlens.sources.tables import check_schema, read_csv_trades, read_table, read_trades
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("login", T.IntegerType()),
@@ -245,17 +245,21 @@ def trade_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def trade_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def trade_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      source_format: str = "parquet") -> DataFrame:
     """Loads the trade tables: collapses exact repeats and quarantines null or conflicting keys.
 
-    Writes ``<out>/<table>`` (loaded rows) and ``<out>/<table>_quarantine``
-    (rows with a reason) and returns per-table counts computed from the
-    staged classification.
+    Reads ``<tables_dir>/<table>.parquet``, or the CSV exports
+    ``<tables_dir>/<table>.csv`` with ``source_format='csv'``.  Writes
+    ``<out>/<table>`` (loaded rows) and ``<out>/<table>_quarantine`` (rows
+    with a reason) and returns per-table counts computed from the staged
+    classification.
     """
     out = out_dir or new_run_dir(spark, "trade_load")
+    csv = read_csv_trades(spark, tables_dir) if source_format == "csv" else None
     reports = []
     for name, (declared, key) in schemas.TRADE_TABLES.items():
-        df = read_table(spark, tables_dir, name, declared)
+        df = check_schema(csv[name], declared, name) if csv else read_table(spark, tables_dir, name, declared)
         staged_path = f"{out}/_staged/{name}"
         quality.classify_rows(df, key).write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)

@@ -8,9 +8,11 @@ against it, so a changed export fails loudly instead of being coerced.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
+from marketlens.functions import timefn
 
 
 class SchemaMismatch(ValueError):
@@ -58,3 +60,23 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("enforceSchema", True)
         .csv(path)
     )
+
+
+def read_csv_trades(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
+    """The four trade exports ``<csv_dir>/<table>.csv`` loaded with their declared types."""
+    return {name: read_csv_table(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name) for name in schemas.TRADE_TABLES}
+
+
+def read_response_files(spark: SparkSession, path: str, http_status: int = 200) -> DataFrame:
+    """Landed response bodies, one file per response, as (date_time, http_status, raw_response).
+
+    The fetch time is the file's modification time shown as Moscow wall time
+    in whole seconds; the body is the whole file text, unaltered.
+    """
+    files = spark.read.option("wholetext", True).text(path).select(
+        "value", F.col("_metadata.file_modification_time").alias("_mtime"))
+    return files.select(
+        timefn.moscow_time(F.unix_seconds(F.col("_mtime"))).alias("date_time"),
+        F.lit(http_status).cast("int").alias("http_status"),
+        F.col("value").alias("raw_response"),
+    )

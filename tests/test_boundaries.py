@@ -270,3 +270,44 @@ def test_time_functions_ignore_session_zone(spark):
         assert r.h == dt.datetime(2024, 3, 10, 5, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_csv_export_round_trip_and_load(spark):
+    from marketlens.sources import storage
+    from marketlens.sources.tables import read_csv_table
+
+    out = tempfile.mkdtemp(prefix="csv-")
+    # Made-up trade rows for the test, with a quoted symbol and a fractional time.
+    t = mt4(spark, [(1, 7, at(0.25), at(10), 'EUR"USD', 0), (2, None, None, None, None, None),
+                    (2, None, None, None, None, None)])
+    storage.export_csv(t, f"{out}/mt4_trades.csv")
+    back = read_csv_table(spark, f"{out}/mt4_trades.csv", "mt4_trades")
+    assert sorted(back.collect(), key=str) == sorted(t.collect(), key=str)
+    for name, df in (("mt4_marks", marks(spark, [(1, "1")])), ("mt5_deals", mt5(spark, [(1, 10, 7, at(0), "X", 0, 0)])),
+                     ("mt5_marks", marks(spark, [], "positionid"))):
+        storage.export_csv(df, f"{out}/{name}.csv")
+    report = {r.table_name: r for r in surveillance.trade_tables_load(spark, out, f"{out}/load", "csv").collect()}
+    r = report["mt4_trades"]
+    assert (r.rows_read, r.repeats_dropped, r.rows_quarantined, r.rows_loaded) == (3, 1, 0, 2)
+
+
+def test_fail_on_reject_and_response_files(spark):
+    import os
+
+    from marketlens.sources.tables import read_response_files
+
+    out = tempfile.mkdtemp(prefix="files-")
+    bad = live(spark, [(at(0), 503, None)])
+    try:
+        qjobs.land_responses(spark, bad, f"{out}/raw", f"{out}/rej", fail_on_reject=True)
+        raised = False
+    except qjobs.RejectedResponses:
+        raised = True
+    assert raised and not os.path.exists(f"{out}/raw")
+    os.makedirs(f"{out}/bodies")
+    text = body(1704067200, "2.5")
+    with open(f"{out}/bodies/r1.json", "w") as fh:
+        fh.write(text)
+    os.utime(f"{out}/bodies/r1.json", (1704067200, 1704067200))
+    rows = read_response_files(spark, f"{out}/bodies").collect()
+    assert [(r.date_time, r.http_status, r.raw_response) for r in rows] == [(dt.datetime(2024, 1, 1, 3, 0), 200, text)]
