@@ -41,7 +41,8 @@ def slot_profiles(open_trades: DataFrame, account: Column) -> DataFrame:
     )
 
 
-def _heavy_min(threshold: int) -> int:
+def heavy_minimum(threshold: int) -> int:
+    """Smallest slot total an account needs for some partner to give more than ``threshold`` matches."""
     return math.isqrt(threshold) + 1
 
 
@@ -51,7 +52,7 @@ def qualifying_groups(open_trades: DataFrame, account: Column, threshold: int =
     ``account`` is an orderable column naming the account (a login, or a
     struct of platform and login); ``_acct1 < _acct2``.
     """
-    k0 = _heavy_min(threshold)
+    k0 = heavy_minimum(threshold)
     prof = slot_profiles(open_trades, account)
     # A heavy account with total N needs a partner total of at least floor(T / N) + 1.
     need = F.floor(F.lit(threshold) / F.col("_total")).cast("int") + 1

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from marketlens import schemas
 from marketlens.operators import quotes as q
-from marketlens.session import new_run_dir
+from marketlens.session import fresh_subdir, made_in_this_run, new_run_dir
 from marketlens.sources import storage
 from marketlens.sources.tables import read_table
 
@@ -106,7 +106,7 @@ def backfill_once(spark: SparkSession, responses: DataFrame, history: str, rejec
     """
     if not storage.table_is_missing_or_empty(spark, history):
         return False
-    storage.write_sorted(q.backfill_rows(responses, as_of), history, ["date", "currency_pair"], mode="overwrite")
+    storage.write_sorted(q.backfill_rows(responses, as_of), history, ["date", "currency_pair"], mode="append")
     q.rejected_range_docs(responses).write.mode("append").parquet(rejects)
     return True
 
@@ -119,7 +119,8 @@ def rollup_step(spark: SparkSession, hourly: DataFrame, history: str, staging: s
     as it was before the append.
     """
     rows = q.rollup_rows(hourly, read_history(spark, history), complete_days_only)
-    rows.write.mode("overwrite").parquet(staging)
+    staging = fresh_subdir(staging)
+    rows.write.parquet(staging)
     staged = spark.read.schema(schemas.DAILY).parquet(staging)
     storage.write_sorted(staged, history, ["date", "currency_pair"], mode="append")
     return staged
@@ -139,21 +140,37 @@ def rollup_stored_step(spark: SparkSession, hourly: str, history: str, staging:
         last = stored.agg(F.max("day")).scalar()
         fresh = fresh.where(F.col("date_time").cast("date") < last)
     rows = q.rollup_rows(fresh, hist)
-    rows.write.mode("overwrite").parquet(staging)
+    staging = fresh_subdir(staging)
+    rows.write.parquet(staging)
     staged = spark.read.schema(schemas.DAILY).parquet(staging)
     storage.write_sorted(staged, history, ["date", "currency_pair"], mode="append")
     return staged
 
 
 def merge_step(spark: SparkSession, fresh: DataFrame, history: str, staging: str) -> DataFrame:
-    """Upserts ``fresh`` into ``history`` by key; the merged table is staged, then replaces the old one."""
-    merged = q.merge_history(read_history(spark, history), fresh)
-    merged.write.mode("overwrite").parquet(staging)
+    """Upserts ``fresh`` into ``history`` by key and returns the updated table.
+
+    The merged table is staged in a new folder first, then replaces the
+    history's files.  Only a history table created by a run of this process
+    is replaced; for any other table use :func:`write_merged_history`, which
+    writes the result to a new path and leaves the old table alone.
+    """
+    if not made_in_this_run(history):
+        raise ValueError(f"{history} was not created by this run; use write_merged_history")
+    staging = fresh_subdir(staging)
+    write_merged_history(spark, fresh, history, staging)
     staged = spark.read.schema(schemas.DAILY).parquet(staging)
     storage.write_sorted(staged, history, ["date", "currency_pair"], mode="overwrite")
     return read_history(spark, history)
 
 
+def write_merged_history(spark: SparkSession, fresh: DataFrame, history: str, target: str) -> DataFrame:
+    """Writes ``history`` upserted with ``fresh`` to the new path ``target`` and returns it."""
+    merged = q.merge_history(read_history(spark, history), fresh)
+    storage.write_sorted(merged, target, ["date", "currency_pair"], mode="errorifexists")
+    return read_history(spark, target)
+
+
 # ---------------------------------------------------------------- whole jobs
 
 def run_live_job(spark: SparkSession, responses: DataFrame, out: str) -> DataFrame:

@@ -261,13 +261,13 @@ def trade_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     for name, (declared, key) in schemas.TRADE_TABLES.items():
         df = check_schema(csv[name], declared, name) if csv else read_table(spark, tables_dir, name, declared)
         staged_path = f"{out}/_staged/{name}"
-        quality.classify_rows(df, key).write.mode("overwrite").parquet(staged_path)
+        quality.classify_rows(df, key).write.parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         staged.where(F.col("_reason").isNull()).select(*declared.fieldNames()) \
-            .write.mode("overwrite").parquet(f"{out}/{name}")
+            .write.parquet(f"{out}/{name}")
         staged.where(F.col("_reason").isNotNull()).select(*declared.fieldNames(), F.col("_reason").alias("reason"),
                                                           F.col("_copies").alias("copies")) \
-            .write.mode("overwrite").parquet(f"{out}/{name}_quarantine")
+            .write.parquet(f"{out}/{name}_quarantine")
         reports.append(quality.load_report(staged, name))
     return reduce(DataFrame.unionByName, reports)
 

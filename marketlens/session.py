@@ -57,7 +57,22 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+_RUN_DIRS: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{shared_dir(spark)}/marketlens-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{shared_dir(spark)}/marketlens-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
+    _RUN_DIRS.add(path)
+    return path
+
+
+def made_in_this_run(path: str) -> bool:
+    """True when ``path`` lies under a run folder this process created."""
+    return any(path == d or path.startswith(d + "/") for d in _RUN_DIRS)
+
+
+def fresh_subdir(path: str) -> str:
+    """A new, unique folder name below ``path``, for staging that is never overwritten."""
+    return f"{path.rstrip('/')}/{uuid.uuid4().hex}"

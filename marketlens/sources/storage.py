@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -76,10 +76,11 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Writes a report as CSV with a header row and no index column; quotes are doubled.
 
     Executors write the part files in parallel; ``single_file`` funnels the
-    report through one task and is only for small reports.
+    report through one task and is only for small reports.  An existing
+    ``path`` is never replaced: the write fails instead.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -12,7 +12,7 @@ from marketlens.sources import storage
 def source_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Stream source path of an input table: its folder, or a glob matching it when it is one file."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    fs, p = storage._fs_path(spark, path)
+    fs, p = storage.fs_path(spark, path)
     return f"{path}*" if fs.isFile(p) else path
 
 

@@ -142,7 +142,7 @@ SLOT_STATE = "uid array<string>, login array<int>, action array<int>, slot array
 
 
 def _emit_crossings(threshold: int):
-    heavy = crossaccount._heavy_min(threshold)
+    heavy = crossaccount.heavy_minimum(threshold)
 
     def fn(key: tuple, batches, state: GroupState):
         pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("uid")
