@@ -103,6 +103,18 @@ def platform_aware_pairs(open_trades: DataFrame, threshold: int = MATCH_THRESHOL
     ).distinct()
 
 
+def pair_evidence(bucket_counts: DataFrame) -> DataFrame:
+    """Per coordinated login pair: qualifying slots, their matches, symbols (comma-joined), and first and last slot."""
+    return bucket_counts.groupBy("login1", "login2").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.sum("pair_count").cast("bigint").alias("matches"),
+        F.max("pair_count").cast("bigint").alias("max_slot_matches"),
+        F.array_join(F.array_sort(F.collect_set("symbol")), ",").alias("symbols"),
+        F.min("time_bucket").alias("first_slot"),
+        F.max("time_bucket").alias("last_slot"),
+    )
+
+
 def partner_counts(bucket_counts: DataFrame) -> DataFrame:
     """Per login in any qualifying group: distinct partners, groups and summed matches."""
     sides = bucket_counts.select(F.col("login1").alias("login"), F.col("login2").alias("_other"), "pair_count") \

@@ -223,6 +223,11 @@ def platform_aware_account_pairs(spark: SparkSession, tables_dir: str) -> DataFr
     return crossaccount.platform_aware_pairs(_open_trades(spark, tables_dir))
 
 
+def coordinated_pair_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each coordinated login pair, the evidence behind it: slots, matches, symbols, first and last slot."""
+    return crossaccount.pair_evidence(account_pair_bucket_counts(spark, tables_dir))
+
+
 def account_partner_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per login: distinct coordinated partners, qualifying groups and their matches."""
     return crossaccount.partner_counts(account_pair_bucket_counts(spark, tables_dir))
