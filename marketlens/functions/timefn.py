@@ -10,6 +10,8 @@ intervals back to the NTZ epoch.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
+def ntz_literal(value: datetime.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, independent of any time zone setting."""
+    return F.expr(f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'")
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Seconds from the NTZ epoch to ``ts`` as DECIMAL(20,6), exact to the microsecond."""
     return (ts - epoch()).cast("decimal(20,6)")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
+from marketlens.functions import timefn
 from marketlens.operators import quotes as q
 from marketlens.session import fresh_subdir, made_in_this_run, new_run_dir
 from marketlens.sources import storage
@@ -276,8 +277,8 @@ def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unseen_hour_quotes(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Rows fetched at or after ``cutoff`` whose hour the series built from earlier fetches lacks."""
     n = q.normalize(q.accepted(_live(spark, tables_dir)), keep_fetch_time=True)
-    before = n.where(F.col("fetched_at") < F.lit(cutoff))
-    after = n.where(F.col("fetched_at") >= F.lit(cutoff))
+    before = n.where(F.col("fetched_at") < timefn.ntz_literal(cutoff))
+    after = n.where(F.col("fetched_at") >= timefn.ntz_literal(cutoff))
     return q.new_hours(after, before).select("date_time", "currency_pair", "rate")
 
 

@@ -311,3 +311,14 @@ def test_fail_on_reject_and_response_files(spark):
     os.utime(f"{out}/bodies/r1.json", (1704067200, 1704067200))
     rows = read_response_files(spark, f"{out}/bodies").collect()
     assert [(r.date_time, r.http_status, r.raw_response) for r in rows] == [(dt.datetime(2024, 1, 1, 3, 0), 200, text)]
+
+
+def test_cutoff_literal_ignores_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 6, 30, 23, 59, 59),), (dt.datetime(2024, 7, 1, 0, 0, 0),)],
+                                   "t timestamp_ntz")
+        lit = timefn.ntz_literal(dt.datetime(2024, 7, 1))
+        assert [r.t for r in df.where(F.col("t") >= lit).collect()] == [dt.datetime(2024, 7, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
