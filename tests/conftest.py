@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 def spark():
     scratch = tempfile.mkdtemp(prefix="marketlens-test-")
     s = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("marketlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
