@@ -16,6 +16,10 @@ joins on the account alone.
   rules that forbid a pair (same side, same position).
 
 Band edges are inclusive and exact to the microsecond.
+
+Bursts (gap sessions of one account and symbol) use the same bins: session
+starts come from a range window with a halo, and a start is carried into
+later bins through one row per (account, symbol, bin).
 """
 
 from __future__ import annotations
@@ -191,3 +195,59 @@ def mt5_pairs(opens: DataFrame, band_seconds: int = BAND_SECONDS) -> DataFrame:
         a1.alias("action1"), a2.alias("action2"),
         F.abs(timefn.seconds_between(F.col("a._time"), F.col("b._time"))).alias("time_diff_sec"),
     )
+
+
+BURST_GAP_SECONDS = 10
+BURST_BIN_SECONDS = 300
+
+
+def bursts(trades: DataFrame, keys: list[str], gap_seconds: int = BURST_GAP_SECONDS,
+           bin_seconds: int = BURST_BIN_SECONDS) -> DataFrame:
+    """Gap sessions: maximal runs of one key's trades whose consecutive open times are at most ``gap`` apart.
+
+    ``trades`` has ``keys``, ``open_time`` and ``action``.  A trade time
+    starts a session when no trade of its key opened in the ``gap`` before
+    it, found with a range window inside coarse time bins plus a halo from
+    the previous bin.  Each trade's session start is the latest start at or
+    before it: within its bin from a running maximum, otherwise carried
+    from earlier bins through one row per (key, bin).  Nothing gathers a
+    whole account in one task.  Returns one row per session of at least two
+    trades: keys, burst_start, burst_end, trades, buys, sells.
+    """
+    if bin_seconds < gap_seconds:
+        raise ValueError("bin_seconds must be at least gap_seconds")
+    gap_us, bin_us = gap_seconds * _US, bin_seconds * _US
+    nn = F.lit(True)
+    for k in keys:
+        nn = nn & F.col(k).isNotNull()
+    x = _with_micros(trades.where(nn & F.col("open_time").isNotNull()), "open_time").select(*keys, "action", "_t")
+    t = F.col("_t")
+    b = _floor_div(t, bin_us)
+    routes = F.filter(F.array(
+        F.struct(b.alias("bin"), F.lit(True).alias("anchor")),
+        F.when((b + 1) * bin_us - t <= gap_us, F.struct((b + 1).alias("bin"), F.lit(False).alias("anchor"))),
+    ), lambda r: r.isNotNull())
+    rows = x.withColumn("_r", F.explode(routes)).select(
+        *keys, "action", "_t", F.col("_r.bin").alias("_bin"), F.col("_r.anchor").alias("_anchor"))
+    part = Window.partitionBy(*keys, "_bin").orderBy("_t")
+    before = F.count(F.lit(1)).over(part.rangeBetween(-gap_us, -1))
+    anchors = rows.withColumn("_start", before == 0).where(F.col("_anchor")).drop("_anchor")
+    running = F.max(F.when(F.col("_start"), F.col("_t"))).over(part.rangeBetween(Window.unboundedPreceding, 0))
+    anchors = anchors.withColumn("_in_bin", running)
+    per_bin = anchors.groupBy(*keys, "_bin").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_last"))
+    carry = per_bin.withColumn("_carry", F.max("_last").over(
+        Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1))).drop("_last")
+    joined = anchors.join(carry, [*keys, "_bin"], "left")
+    start = F.coalesce(F.col("_in_bin"), F.col("_carry"))
+    out = joined.withColumn("_s", start).groupBy(*keys, "_s").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.max("_t").alias("_e"),
+        F.count(F.when(F.col("action") == 0, 1)).alias("buys"),
+        F.count(F.when(F.col("action") == 1, 1)).alias("sells"),
+    ).where(F.col("trades") >= 2)
+    return out.select(*keys, _micros_to_time("_s").alias("burst_start"), _micros_to_time("_e").alias("burst_end"),
+                      "trades", "buys", "sells")
+
+
+def _micros_to_time(c: str) -> Column:
+    return timefn.from_epoch_seconds(F.col(c).cast("decimal(20,0)") / _US)

@@ -193,6 +193,12 @@ def bucketed_open_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _open_trades(spark, tables_dir)
 
 
+def trade_bursts(spark: SparkSession, tables_dir: str,
+                 gap_seconds: int = bandpairs.BURST_GAP_SECONDS) -> DataFrame:
+    """Bursts of unmarked open trades: per platform, login and symbol, runs opened at most ``gap`` s apart."""
+    return bandpairs.bursts(_open_trades(spark, tables_dir), ["platform", "login", "symbol"], gap_seconds)
+
+
 def cross_account_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every opposite-action match of two logins in one slot and symbol."""
     return crossaccount.cross_account_matches(_open_trades(spark, tables_dir))

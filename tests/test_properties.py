@@ -199,3 +199,40 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "src int, dst int")
     got = {r.node: (r.component, r.size) for r in graph.component_sizes(graph.connected_components(df)).collect()}
     assert got == want
+
+
+def _brute_bursts(rows, gap_us):
+    by = defaultdict(list)
+    for login, sym, t, action in rows:
+        if None not in (login, sym, t):
+            by[(login, sym)].append((_us(t), action))
+    out = []
+    for (login, sym), items in by.items():
+        items.sort()
+        run = [items[0]]
+        for it in items[1:]:
+            if it[0] - run[-1][0] <= gap_us:
+                run.append(it)
+            else:
+                out.append((login, sym, run))
+                run = [it]
+        out.append((login, sym, run))
+    return sorted((lg, s, r[0][0], r[-1][0], len(r), sum(a == 0 for _, a in r), sum(a == 1 for _, a in r))
+                  for lg, s, r in out if len(r) >= 2)
+
+
+@pytest.mark.parametrize("seed,bin_s", [(1, 10), (2, 30), (3, 300)])
+def test_bursts_match_brute_force(spark, seed, bin_s):
+    rng = random.Random(seed)
+    rows = []
+    for login in (1, 2, 3):
+        t = 0.0
+        for _ in range(150):
+            t += rng.choice([0, 0.5, 3, 9.999999, 10, 10.000001, 25, 400]) if login != 1 else rng.choice([2, 8, 10])
+            rows.append((login, rng.choice(["X", "Y"]) if login == 3 else "X", T0 + dt.timedelta(seconds=t),
+                         rng.choice([0, 1, 2])))
+    rows.append((None, "X", T0, 0))
+    df = spark.createDataFrame(rows, "login int, symbol string, open_time timestamp_ntz, action int")
+    got = sorted((r.login, r.symbol, _us(r.burst_start), _us(r.burst_end), r.trades, r.buys, r.sells)
+                 for r in bandpairs.bursts(df, ["login", "symbol"], 10, bin_s).collect())
+    assert got == _brute_bursts(rows, 10_000_000)
