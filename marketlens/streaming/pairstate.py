@@ -71,3 +71,20 @@ def opposite_counts(logins: np.ndarray, actions: np.ndarray, threshold: int, min
             a, b = (ul[h], ul[c]) if ul[h] < ul[c] else (ul[c], ul[h])
             out[(int(a), int(b))] = int(k)
     return out
+
+
+def band_pairs_per_cell(cell: np.ndarray, t: np.ndarray, tie: np.ndarray, action: np.ndarray, pos: np.ndarray,
+                        anchor: np.ndarray, band: int) -> np.ndarray:
+    """:func:`band_pairs_from_anchors` for many disjoint cells at once; returns one total per cell id.
+
+    ``cell`` holds ids 0..C-1; pairs never cross cells.  Times must span
+    less than 2**40 units.
+    """
+    n_cells = int(cell.max()) + 1 if len(cell) else 0
+    if len(t) < 2 or not anchor.any():
+        return np.zeros(n_cells, dtype=np.int64)
+    partners = (_after_in_band(t, tie, band, _group_ids(cell))
+                - _after_in_band(t, tie, band, _group_ids(cell, action))
+                - _after_in_band(t, tie, band, _group_ids(cell, pos))
+                + _after_in_band(t, tie, band, _group_ids(cell, action, pos)))
+    return np.bincount(cell[anchor], weights=partners[anchor], minlength=n_cells).astype(np.int64)

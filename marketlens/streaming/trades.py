@@ -10,11 +10,12 @@ boundaries were.
 * Short MT4 trades: a stateless filter and an anti join with the flagged
   tickets, then de-duplication on the ticket (state: one key per short
   trade), appended as the qualifying trades.
-* MT5 opposite openings: deals are keyed by (login, symbol, time bin) with a
-  halo of the next bin's early deals, and a stateful group keeps the bin's
-  deals and its pair count so far; each batch appends the count's
-  increment.  A pair is counted in the bin of its earlier deal, so late
-  deals pair with anything already seen.
+* MT5 opposite openings: deals are counted per (login, symbol, time bin)
+  cell with a halo of the next bin's early deals; a stateful group (a hash
+  bucket of accounts and one day) keeps its cells' deals and pair counts
+  so far, and each batch appends the counts' increments.  A pair is
+  counted in the bin of its earlier deal, so late deals pair with anything
+  already seen.
 * Coordinated accounts: open trades of both platforms are keyed by symbol
   and an hour window of slots; the group keeps its trades and appends
   an account pair when its match count in one slot first rises above the
@@ -45,7 +46,7 @@ from marketlens.operators import trades as tr
 from marketlens.session import new_run_dir
 from marketlens.sources import storage
 from marketlens.sources.tables import read_table
-from marketlens.streaming.pairstate import band_pairs_from_anchors, opposite_counts
+from marketlens.streaming.pairstate import band_pairs_per_cell, opposite_counts
 from marketlens.streaming.runner import await_all, read_stream, source_path, write_parquet
 
 # Coarse bins and windows keep the number of stateful groups (each costs a Python call per batch) small,
@@ -74,42 +75,64 @@ def short_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- MT5 opposite openings
 
-PAIR_STATE = ("deal array<bigint>, t array<bigint>, action array<int>, pos array<bigint>, "
-              "anchor array<boolean>, pairs bigint")
+PAIR_STATE = ("login array<int>, symbol array<string>, bin array<bigint>, deal array<bigint>, t array<bigint>, "
+              "action array<int>, pos array<bigint>, anchor array<boolean>, "
+              "k_login array<int>, k_symbol array<string>, k_bin array<bigint>, k_pairs array<bigint>")
+
+_PAIR_COLS = ("login", "symbol", "_bin", "deal", "_t", "action", "positionid", "_anchor")
+_PAIR_DTYPES = {"login": "int64", "symbol": "object", "_bin": "int64", "deal": "int64", "_t": "int64",
+                "action": "int64", "positionid": "int64", "_anchor": "bool"}
 
 
 def _count_new_pairs(band_us: int):
+    """State function of one (account bucket, day) group holding many (login, symbol, bin) cells."""
     def fn(key: tuple, batches, state: GroupState):
-        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("deal")
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["deal", "_bin"])
         if state.exists:
-            deal, t, action, pos, anchor, pairs = state.get
-            seen = set(deal)
+            st = [list(x) for x in state.get]
         else:
-            deal, t, action, pos, anchor, pairs = [], [], [], [], [], 0
-            seen = set()
-        pdf = pdf[~pdf["deal"].isin(seen)]
+            st = [[] for _ in range(12)]
+        old = pd.DataFrame(dict(zip(_PAIR_COLS, st[:8])), columns=list(_PAIR_COLS))
+        seen = set(zip(old["deal"], old["_bin"]))
+        pdf = pdf[[(d, b) not in seen for d, b in zip(pdf["deal"], pdf["_bin"])]]
         if pdf.empty:
             return
-        deal = list(deal) + pdf["deal"].tolist()
-        t = list(t) + pdf["_t"].tolist()
-        action = list(action) + pdf["action"].tolist()
-        pos = list(pos) + pdf["positionid"].tolist()
-        anchor = list(anchor) + pdf["_anchor"].tolist()
-        total = band_pairs_from_anchors(np.array(t, dtype=np.int64), np.array(deal, dtype=np.int64),
-                                        np.array(action, dtype=np.int64), np.array(pos, dtype=np.int64),
-                                        np.array(anchor, dtype=bool), band_us)
-        state.update((deal, t, action, pos, anchor, total))
-        if total != pairs:
-            yield pd.DataFrame({"login": [key[0]], "increment": [total - pairs]})
+        totals = {(lg, sy, b): n for lg, sy, b, n in zip(st[8], st[9], st[10], st[11])}
+        # Concrete dtypes, so that the state stores plain Python ints (numpy scalars would be lost).
+        cells = pd.concat([old, pdf[list(_PAIR_COLS)]], ignore_index=True).astype(_PAIR_DTYPES)
+        cid = cells.groupby(["login", "symbol", "_bin"], sort=False).ngroup().to_numpy(np.int64)
+        now = band_pairs_per_cell(cid, cells["_t"].to_numpy(np.int64), cells["deal"].to_numpy(np.int64),
+                                  cells["action"].to_numpy(np.int64), cells["positionid"].to_numpy(np.int64),
+                                  cells["_anchor"].to_numpy(bool), band_us)
+        first = np.unique(cid, return_index=True)[1]
+        keys = list(zip(cells["login"].to_numpy()[first].tolist(), cells["symbol"].to_numpy()[first].tolist(),
+                        cells["_bin"].to_numpy()[first].tolist()))
+        increments = {}
+        for k, total in zip(keys, now.tolist()):
+            before = totals.get(k, 0)
+            if total != before:
+                increments[k[0]] = increments.get(k[0], 0) + total - before
+        state.update(tuple(cells[c].tolist() for c in _PAIR_COLS) + (
+            [k[0] for k in keys], [k[1] for k in keys], [k[2] for k in keys], now.tolist()))
+        if increments:
+            yield pd.DataFrame({"login": list(increments), "increment": list(increments.values())})
     return fn
 
 
 def start_opposite_pair_stream(spark: SparkSession, deals_source: str, out: str, checkpoint: str,
                                band_seconds: int = bandpairs.BAND_SECONDS, bin_seconds: int = STREAM_BIN_SECONDS,
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Appends per-bin increments of each login's MT5 opposite-opening pair count (marks ignored)."""
+                               max_files_per_trigger: int | None = None,
+                               account_buckets: int | None = None) -> StreamingQuery:
+    """Appends increments of each login's MT5 opposite-opening pair count (marks ignored).
+
+    Deals are counted per (login, symbol, bin) cell; cells are grouped for the
+    state by (hash bucket of login and symbol, day), so one Python call
+    serves many small cells.  ``account_buckets`` defaults to the session's
+    shuffle partitions, so a group holds about 1/that of a day's deals.
+    """
     if bin_seconds < band_seconds:
         raise ValueError("bin_seconds must be at least band_seconds")
+    buckets = account_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     band_us, bin_us = band_seconds * timefn.MICROS_PER_SECOND, bin_seconds * timefn.MICROS_PER_SECOND
     s = read_stream(spark, deals_source, schemas.MT5_DEALS, max_files_per_trigger)
     o = tr.opening_deals(s).where(
@@ -125,7 +148,9 @@ def start_opposite_pair_stream(spark: SparkSession, deals_source: str, out: str,
     rows = o.withColumn("_r", F.explode(routes)).select(
         "login", "symbol", "positionid", "action", "deal", "_t",
         F.col("_r.bin").alias("_bin"), F.col("_r.anchor").alias("_anchor"))
-    inc = rows.groupBy("login", "symbol", "_bin").applyInPandasWithState(
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("login", "symbol"), F.lit(buckets))).withColumn(
+        "_day", F.floor(F.col("_bin") * bin_seconds / 86400).cast("bigint"))
+    inc = rows.groupBy("_bucket", "_day").applyInPandasWithState(
         _count_new_pairs(band_us), INCREMENTS_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
     return write_parquet(inc, out, checkpoint)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.functions import timefn
 from marketlens.operators import bandpairs, crossaccount, graph, quality
-from marketlens.streaming.pairstate import band_pairs_from_anchors, opposite_counts
+from marketlens.streaming.pairstate import band_pairs_from_anchors, band_pairs_per_cell, opposite_counts
 
 T0 = dt.datetime(2024, 1, 1)
 SEEDS = [1, 2, 3]
@@ -236,3 +236,18 @@ def test_bursts_match_brute_force(spark, seed, bin_s):
     got = sorted((r.login, r.symbol, _us(r.burst_start), _us(r.burst_end), r.trades, r.buys, r.sells)
                  for r in bandpairs.bursts(df, ["login", "symbol"], 10, bin_s).collect())
     assert got == _brute_bursts(rows, 10_000_000)
+
+
+def test_per_cell_counter_matches_single_cells():
+    rng = np.random.default_rng(5)
+    n = 400
+    cell = rng.integers(0, 12, n)
+    t = rng.integers(0, 90_000_000, n)
+    deal = np.arange(n)
+    action = rng.integers(0, 3, n)
+    pos = rng.integers(0, 50, n)
+    anchor = rng.random(n) < 0.8
+    got = band_pairs_per_cell(cell, t, deal, action, pos, anchor, 30_000_000)
+    for c in range(12):
+        m = cell == c
+        assert got[c] == band_pairs_from_anchors(t[m], deal[m], action[m], pos[m], anchor[m], 30_000_000)
