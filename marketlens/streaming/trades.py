@@ -16,10 +16,10 @@ boundaries were.
   so far, and each batch appends the counts' increments.  A pair is
   counted in the bin of its earlier deal, so late deals pair with anything
   already seen.
-* Coordinated accounts: open trades of both platforms are keyed by symbol
-  and an hour window of slots; the group keeps its trades and appends
-  an account pair when its match count in one slot first rises above the
-  threshold.
+* Coordinated accounts: open trades of both platforms are grouped by a
+  hash bucket of the symbol and the day; the group keeps its trades and
+  appends an account pair when its match count in one (symbol, slot) cell
+  first rises above the threshold.
 
 No watermark is used: the rules accept data however late it arrives, so
 state grows with the number of distinct trades.  On a cluster use the
@@ -49,10 +49,9 @@ from marketlens.sources.tables import read_table
 from marketlens.streaming.pairstate import band_pairs_per_cell, opposite_counts
 from marketlens.streaming.runner import await_all, read_stream, source_path, write_parquet
 
-# Coarse bins and windows keep the number of stateful groups (each costs a Python call per batch) small,
-# while still bounding every group by time.
+# Time bin of one pair-counting cell.  Cells are grouped for the state by a hash bucket and a day, so
+# that one Python call per batch serves many cells while every group stays bounded by time.
 STREAM_BIN_SECONDS = 3600
-SLOT_WINDOW_SECONDS = 3600
 
 INCREMENTS_SCHEMA = T.StructType([T.StructField("login", T.IntegerType()), T.StructField("increment", T.LongType())])
 PAIRS_SCHEMA = T.StructType([T.StructField("login1", T.IntegerType()), T.StructField("login2", T.IntegerType())])
@@ -163,42 +162,51 @@ def pair_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- coordinated accounts
 
-SLOT_STATE = "uid array<string>, login array<int>, action array<int>, slot array<bigint>"
+SLOT_STATE = "uid array<string>, login array<int>, action array<int>, slot array<bigint>, symbol array<string>"
+
+_SLOT_COLS = ("uid", "login", "action", "_slot", "symbol")
+_SLOT_DTYPES = {"uid": "object", "login": "int64", "action": "int64", "_slot": "int64", "symbol": "object"}
 
 
 def _emit_crossings(threshold: int):
+    """State function of one (symbol bucket, day) group holding many (symbol, slot) cells."""
     heavy = crossaccount.heavy_minimum(threshold)
 
     def fn(key: tuple, batches, state: GroupState):
         pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("uid")
-        if state.exists:
-            uid, login, action, slot = (list(x) for x in state.get)
-        else:
-            uid, login, action, slot = [], [], [], []
-        pdf = pdf[~pdf["uid"].isin(set(uid))]
+        st = [list(x) for x in state.get] if state.exists else [[] for _ in _SLOT_COLS]
+        old = pd.DataFrame(dict(zip(_SLOT_COLS, st)), columns=list(_SLOT_COLS)).astype(_SLOT_DTYPES)
+        pdf = pdf[~pdf["uid"].isin(set(old["uid"].tolist()))][list(_SLOT_COLS)].astype(_SLOT_DTYPES)
         if pdf.empty:
             return
-        old_login, old_action, old_slot = (np.array(x, dtype=np.int64) for x in (login, action, slot))
-        crossed = []
-        for s_, part in pdf.groupby("_slot"):
-            keep = old_slot == s_
-            ol, oa = old_login[keep], old_action[keep]
+        old_cells = {k: g for k, g in old.groupby(["symbol", "_slot"], sort=False)}
+        crossed = set()
+        for k, new in pdf.groupby(["symbol", "_slot"], sort=False):
+            prev = old_cells.get(k)
+            ol = prev["login"].to_numpy(np.int64) if prev is not None else np.zeros(0, np.int64)
+            oa = prev["action"].to_numpy(np.int64) if prev is not None else np.zeros(0, np.int64)
             before = opposite_counts(ol, oa, threshold, heavy)
-            after = opposite_counts(np.concatenate([ol, part["login"].to_numpy(np.int64)]),
-                                    np.concatenate([oa, part["action"].to_numpy(np.int64)]), threshold, heavy)
-            crossed += [p for p, n in after.items() if n > threshold and before.get(p, 0) <= threshold]
-        state.update((uid + pdf["uid"].tolist(), login + pdf["login"].tolist(),
-                      action + pdf["action"].tolist(), slot + pdf["_slot"].tolist()))
+            after = opposite_counts(np.concatenate([ol, new["login"].to_numpy(np.int64)]),
+                                    np.concatenate([oa, new["action"].to_numpy(np.int64)]), threshold, heavy)
+            crossed |= {p for p, n in after.items() if n > threshold and before.get(p, 0) <= threshold}
+        both = pd.concat([old, pdf], ignore_index=True).astype(_SLOT_DTYPES)
+        state.update(tuple(both[c].tolist() for c in _SLOT_COLS))
         if crossed:
-            yield pd.DataFrame(crossed, columns=["login1", "login2"])
+            yield pd.DataFrame(sorted(crossed), columns=["login1", "login2"])
     return fn
 
 
 def start_coordinated_pairs_stream(spark: SparkSession, mt4_source: str, mt5_source: str, mt4_marks: DataFrame,
                                    mt5_marks: DataFrame, out: str, checkpoint: str,
                                    threshold: int = crossaccount.MATCH_THRESHOLD,
-                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Appends login pairs as soon as one of their slot and symbol groups passes ``threshold`` matches."""
+                                   max_files_per_trigger: int | None = None,
+                                   symbol_buckets: int | None = None) -> StreamingQuery:
+    """Appends login pairs as soon as one of their slot and symbol groups passes ``threshold`` matches.
+
+    Open trades are grouped for the state by (hash bucket of symbol, day);
+    ``symbol_buckets`` defaults to the session's shuffle partitions.
+    """
+    buckets = symbol_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     t4 = tr.market_orders(read_stream(spark, mt4_source, schemas.MT4_TRADES, max_files_per_trigger))
     t4 = t4.join(tr.flagged_keys(mt4_marks, "ticket"), "ticket", "left_anti").select(
         "login", F.col("cmd").alias("action"), "open_time", "symbol",
@@ -214,9 +222,11 @@ def start_coordinated_pairs_stream(spark: SparkSession, mt4_source: str, mt5_sou
     slot = timefn.epoch_seconds(timefn.floor_to_seconds(F.col("open_time"), 30)).cast("bigint")
     u = t4.unionByName(t5).withColumn("_slot", slot).where(
         F.col("_slot").isNotNull() & F.col("symbol").isNotNull() & F.col("action").isNotNull()
-        & F.col("login").isNotNull()).withColumn("_window", F.floor(F.col("_slot") / SLOT_WINDOW_SECONDS))
-    pairs = u.select("symbol", "_window", "_slot", "login", "action", "uid").groupBy(
-        "symbol", "_window").applyInPandasWithState(
+        & F.col("login").isNotNull())
+    u = u.withColumn("_bucket", F.pmod(F.xxhash64("symbol"), F.lit(buckets))).withColumn(
+        "_day", F.floor(F.col("_slot") / 86400).cast("bigint"))
+    pairs = u.select("_bucket", "_day", "symbol", "_slot", "login", "action", "uid").groupBy(
+        "_bucket", "_day").applyInPandasWithState(
         _emit_crossings(threshold), PAIRS_SCHEMA, SLOT_STATE, "append", GroupStateTimeout.NoTimeout)
     return write_parquet(pairs, out, checkpoint)
 
