@@ -48,15 +48,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     spark = edges.sparkSession
     shared_dir(spark)  # makes sure the checkpoint folder is set
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull())
-    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    e = e.where(F.col("src") != F.col("dst")).select(
+    # The input is checkpointed once, so neither the nodes nor the rounds recompute its lineage.
+    base = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()).checkpoint()
+    nodes = base.select(F.col("src").alias("node")).unionByName(base.select(F.col("dst").alias("node"))).distinct()
+    e = base.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    n_edges = e.count()
     for _ in range(MAX_ROUNDS):
         nxt = _small_star(_large_star(e)).checkpoint()
-        unchanged = nxt.count() == e.count() and nxt.exceptAll(e).isEmpty()
-        e = nxt
+        n_next = nxt.count()
+        unchanged = n_next == n_edges and nxt.exceptAll(e).isEmpty()
+        e, n_edges = nxt, n_next
         if unchanged:
             break
     else:
