@@ -115,6 +115,22 @@ def pair_evidence(bucket_counts: DataFrame) -> DataFrame:
     )
 
 
+def pair_overlap(open_trades: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
+    """Login pairs coordinated with equal logins merged, with accounts kept per platform, or both.
+
+    A platform-aware pair counts for (login1, login2) when its two accounts
+    have different logins; a login matching itself across platforms is not a
+    pair of logins.  Columns: login1 < login2, merged, platform_aware.
+    """
+    merged = coordinated_pairs(open_trades, threshold).withColumn("merged", F.lit(True))
+    aware = platform_aware_pairs(open_trades, threshold).where(F.col("login1") != F.col("login2")).select(
+        F.least("login1", "login2").alias("login1"), F.greatest("login1", "login2").alias("login2")).distinct() \
+        .withColumn("platform_aware", F.lit(True))
+    j = merged.join(aware, ["login1", "login2"], "full")
+    return j.select("login1", "login2", F.coalesce("merged", F.lit(False)).alias("merged"),
+                    F.coalesce("platform_aware", F.lit(False)).alias("platform_aware"))
+
+
 def partner_counts(bucket_counts: DataFrame) -> DataFrame:
     """Per login in any qualifying group: distinct partners, groups and summed matches."""
     sides = bucket_counts.select(F.col("login1").alias("login"), F.col("login2").alias("_other"), "pair_count") \

@@ -234,6 +234,11 @@ def coordinated_pair_evidence(spark: SparkSession, tables_dir: str) -> DataFrame
     return crossaccount.pair_evidence(account_pair_bucket_counts(spark, tables_dir))
 
 
+def cross_platform_pair_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinated login pairs flagged by whether they appear with logins merged, per platform, or both."""
+    return crossaccount.pair_overlap(_open_trades(spark, tables_dir))
+
+
 def account_partner_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per login: distinct coordinated partners, qualifying groups and their matches."""
     return crossaccount.partner_counts(account_pair_bucket_counts(spark, tables_dir))

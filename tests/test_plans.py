@@ -8,7 +8,8 @@ from marketlens.plans import quotes, surveillance
 from tests.helpers import data_root
 
 BATCH = [
-    (surveillance, "bucketed_open_trades"), (surveillance, "trade_bursts"), (surveillance, "coordinated_pair_evidence"), (surveillance, "cross_account_matches"),
+    (surveillance, "bucketed_open_trades"), (surveillance, "trade_bursts"), (surveillance, "coordinated_pair_evidence"),
+    (surveillance, "cross_platform_pair_overlap"), (surveillance, "cross_account_matches"),
     (surveillance, "account_pair_bucket_counts"), (surveillance, "coordinated_pairs"),
     (surveillance, "platform_aware_account_pairs"), (surveillance, "account_partner_counts"),
     (surveillance, "holding_time_quantiles"), (surveillance, "trade_key_violations"),
