@@ -110,8 +110,8 @@ def _rank(k: int):
     return rank
 
 
-def nearest(table: DataFrame, is_query: Column, k: int = 20, trees: int = 4, leaf_rows: int = 2048,
-            probe_share: float = 0.25, sample_rows: int = 20_000, part_rows: int = 20_000, key: str = "vec_id",
+def nearest(table: DataFrame, is_query: Column, k: int = 20, trees: int = 4, leaf_rows: int = 1024,
+            probe_share: float = 0.28, sample_rows: int = 20_000, part_rows: int = 20_000, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for every row for which ``is_query`` holds.
 

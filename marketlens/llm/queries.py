@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import jaccard, language, mixing, neighbours, packing, quality, sharding, substrings
+from marketlens.llm import jaccard, language, mixing, neighbours, packing, quality, secretscan, sharding, substrings, trainingorder
 
 
 def read(spark: SparkSession, tables_dir: str, table: str = "documents") -> DataFrame:
@@ -68,3 +68,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings found for every twentieth one."""
     table = read(spark, tables_dir, "embeddings")
     return neighbours.nearest(table, table["vec_id"] % 20 == 0)
+
+
+def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents in training order; returns where each one's tokens lie."""
+    path = trainingorder.write_training_order(read(spark, tables_dir))
+    return trainingorder.read_training_order(spark, path).select("slot", "shard", F.explode("spans").alias("span")).select(
+        F.col("span.key").alias("doc_id"), "span.start", "span.length", "shard", "slot", "span.offset")
+
+
+def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every possible secret in the documents, and whether the forest confirms it."""
+    return secretscan.scan(read(spark, tables_dir)).select(
+        "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
+        "probability", "is_secret")
