@@ -28,6 +28,7 @@ from marketlens.llm.parcels import SCHEMA, by_bucket, pack, pack_steps, unpack,
 from marketlens.llm.wordhash import pieces, ranges, runs, whole, words
 
 BUCKET_BYTES = 24_000_000
+NO_KEY = (1 << 63) - 1
 ANSWER = "chunk long, kind string, a binary, b binary, c binary"
 MARKS = "id long, text_hash long, marks binary"
 
@@ -215,7 +216,7 @@ def _cut(window: int):
                 spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[edges], np.arange(n + 1)), pa.int32()), spans)
                 yield pa.RecordBatch.from_arrays(
                     [batch[0][low:low + n], pa.array(np.diff(found.first)), text, spans],
-                    names=["key", "n_words", "kept_text", "removed"])
+                    names=["id", "n_words", "kept_text", "removed"])
 
     return make
 
@@ -234,19 +235,19 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
     block = (window + 1) // 2
     size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
     buckets = max(1, math.ceil(size / BUCKET_BYTES))
-    keyed = docs.select(F.coalesce(docs[key].cast("long"), F.lit((1 << 63) - 1)).alias("id"),
-                        F.xxhash64(docs[text]).alias("text_hash"), docs[text].alias("text"), docs[key].alias("key"))
+    keyed = docs.select(F.coalesce(docs[key].cast("long"), F.lit(NO_KEY)).alias("id"),
+                        F.xxhash64(docs[text]).alias("text_hash"), docs[text].alias("text"))
 
     def answered(parcels: DataFrame, answer) -> DataFrame:
         marks = parcels.groupBy("bucket").applyInPandas(answer, ANSWER).groupBy("chunk").applyInPandas(
             _by_document, MARKS)
         return marks.groupBy("id", "text_hash").agg(F.collect_list("marks").alias("marks"))
 
-    blocks = keyed.select("id", "text_hash", "text").mapInArrow(_block_parcels(buckets, block), SCHEMA)
-    near = keyed.join(answered(blocks, _met_blocks), ["id", "text_hash"]).select("id", "text_hash", "text", "marks")
+    dealt = keyed.repartition("id", "text_hash")  # both joins read this one shuffle of the texts
+    blocks = keyed.mapInArrow(_block_parcels(buckets, block), SCHEMA)
+    near = dealt.join(answered(blocks, _met_blocks), ["id", "text_hash"]).select("id", "text_hash", "text", "marks")
     windows = near.mapInArrow(_window_parcels(buckets, window, block), SCHEMA)
     repeats = answered(windows, _earlier_windows)
-    out = keyed.select("key").schema["key"].dataType.simpleString()
-    return keyed.join(repeats, ["id", "text_hash"], "left").select("key", "text", "marks").mapInArrow(
-        _cut(window), f"key {out}, n_words long, kept_text string, removed array<struct<start: long, end: long>>"
-    ).withColumnRenamed("key", key)
+    return dealt.join(repeats, ["id", "text_hash"], "left").select("id", "text", "marks").mapInArrow(
+        _cut(window), "id long, n_words long, kept_text string, removed array<struct<start: long, end: long>>").select(
+        F.when(F.col("id") != NO_KEY, F.col("id")).alias(key), "n_words", "kept_text", "removed")
