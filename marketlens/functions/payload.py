@@ -64,8 +64,10 @@ def as_double(x: Column) -> Column:
 
 
 def is_json_object(raw: Column, v: Column) -> Column:
-    """The text parses as exactly one JSON object (trailing text rejected)."""
-    return v.isNotNull() & raw.rlike(r"^\s*\{") & raw.rlike(r"\}\s*$")
+    """The text is exactly one JSON object: alone in an array, it makes one element."""
+    boxed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    alone = F.size(F.try_variant_get(boxed, "$", "array<variant>")) == 1
+    return v.isNotNull() & raw.rlike(r"^\s*\{") & F.coalesce(alone, F.lit(False))
 
 
 def response_reason(http_status: Column, raw: Column, v: Column) -> Column:
@@ -86,9 +88,10 @@ def response_reason(http_status: Column, raw: Column, v: Column) -> Column:
 
 
 def payload_timestamp(v: Column) -> Column:
-    """Integer ``timestamp`` field (UTC epoch seconds); null when missing or not an integer."""
+    """Integer ``timestamp`` field (UTC epoch seconds); null when missing, not an integer or beyond any Spark time."""
     ts = field(v, "$.timestamp")
-    return F.when(is_integer(ts), F.try_variant_get(ts, "$", "bigint"))
+    seconds = F.when(is_integer(ts), F.try_variant_get(ts, "$", "bigint"))
+    return F.when(seconds.between(-timefn.MAX_EPOCH_SECONDS, timefn.MAX_EPOCH_SECONDS), seconds)
 
 
 def payload_source(v: Column) -> Column:

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 MOSCOW_OFFSET_SECONDS = 3 * 3600
 
 MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_DAY = 86_400
+# Times further from the epoch than this do not fit a Spark timestamp.
+MAX_EPOCH_SECONDS = 9_000_000_000_000
 
 
 def epoch() -> Column:
@@ -47,8 +50,10 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    """NTZ value ``seconds`` after the epoch (no zone conversion)."""
-    return epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    """NTZ value ``seconds`` after the epoch (no zone conversion), for all times that Spark can hold."""
+    days = F.floor(seconds / SECONDS_PER_DAY)
+    rest = seconds - days * SECONDS_PER_DAY
+    return epoch() + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
 
 
 def floor_to_seconds(ts: Column, width_seconds: int) -> Column:

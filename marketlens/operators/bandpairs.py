@@ -11,8 +11,9 @@ joins on the account alone.
   meets every pair exactly once before the exact predicates run.
 * Counting pairs never materialises them.  Rows are partitioned by
   (account, symbol, coarse time bin) with a halo of neighbouring rows near
-  the bin edges, and a range window counts each row's partners in
-  O(n log n).  Partner counts per row use inclusion-exclusion over the
+  the bin edges.  A row's partners are the difference of two running counts,
+  up to the end of its band and up to just before it, so a busy bin costs
+  no more per row than a quiet one.  Partner counts per row use inclusion-exclusion over the
   rules that forbid a pair (same side, same position).
 
 Band edges are inclusive and exact to the microsecond.
@@ -71,8 +72,11 @@ def _anchors_and_halo(df: DataFrame, bin_us: int, band_us: int, halo_filter: Col
         *df.columns, F.col("_r.bin").alias("_bin"), F.col("_r.anchor").alias("_anchor"))
 
 
-def _band_window(*keys: str, band_us: int):
-    return Window.partitionBy("login", "symbol", "_bin", *keys).orderBy("_t").rangeBetween(-band_us, band_us)
+def _in_band(counted: Column, *keys: str, band_us: int) -> Column:
+    """Non-null values of ``counted`` in each row's band, among the rows with its ``keys``."""
+    order = Window.partitionBy("login", "symbol", "_bin", *keys).orderBy("_t")
+    upto = F.count(counted).over(order.rangeBetween(Window.unboundedPreceding, band_us))
+    return upto - F.count(counted).over(order.rangeBetween(Window.unboundedPreceding, -band_us - 1))
 
 
 def mt4_pair_counts(valid_trades: DataFrame, band_seconds: int = BAND_SECONDS,
@@ -91,7 +95,7 @@ def mt4_pair_counts(valid_trades: DataFrame, band_seconds: int = BAND_SECONDS,
         "open_time",
     ).drop("open_time")
     rows = _anchors_and_halo(x, bin_us, band_us, halo_filter=F.col("cmd") == 1)
-    sells = F.sum(F.when(F.col("cmd") == 1, 1).otherwise(0)).over(_band_window(band_us=band_us))
+    sells = _in_band(F.when(F.col("cmd") == 1, 1), band_us=band_us)
     return (
         rows.withColumn("_partners", sells)
         .where(F.col("_anchor") & (F.col("cmd") == 0))
@@ -119,7 +123,7 @@ def mt5_pair_counts(opens: DataFrame, band_seconds: int = BAND_SECONDS,
     rows = _anchors_and_halo(x, bin_us, band_us)
 
     def in_band(*keys: str) -> Column:
-        return F.count(F.lit(1)).over(_band_window(*keys, band_us=band_us))
+        return _in_band(F.lit(1), *keys, band_us=band_us)
 
     partners = in_band() - in_band("action") - in_band("positionid") + in_band("action", "positionid")
     return (
@@ -207,7 +211,7 @@ def bursts(trades: DataFrame, keys: list[str], gap_seconds: int = BURST_GAP_SECO
 
     ``trades`` has ``keys``, ``open_time`` and ``action``.  A trade time
     starts a session when no trade of its key opened in the ``gap`` before
-    it, found with a range window inside coarse time bins plus a halo from
+    it, found from the previous time inside coarse time bins plus a halo from
     the previous bin.  Each trade's session start is the latest start at or
     before it: within its bin from a running maximum, otherwise carried
     from earlier bins through one row per (key, bin).  Nothing gathers a
@@ -230,8 +234,8 @@ def bursts(trades: DataFrame, keys: list[str], gap_seconds: int = BURST_GAP_SECO
     rows = x.withColumn("_r", F.explode(routes)).select(
         *keys, "action", "_t", F.col("_r.bin").alias("_bin"), F.col("_r.anchor").alias("_anchor"))
     part = Window.partitionBy(*keys, "_bin").orderBy("_t")
-    before = F.count(F.lit(1)).over(part.rangeBetween(-gap_us, -1))
-    anchors = rows.withColumn("_start", before == 0).where(F.col("_anchor")).drop("_anchor")
+    previous = F.max("_t").over(part.rangeBetween(Window.unboundedPreceding, -1))
+    anchors = rows.withColumn("_start", F.coalesce(F.col("_t") - previous > gap_us, F.lit(True))).where(F.col("_anchor")).drop("_anchor")
     running = F.max(F.when(F.col("_start"), F.col("_t"))).over(part.rangeBetween(Window.unboundedPreceding, 0))
     anchors = anchors.withColumn("_in_bin", running)
     per_bin = anchors.groupBy(*keys, "_bin").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_last"))

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from marketlens.session import shared_dir
 
-MAX_ROUNDS = 100
-
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
@@ -55,15 +53,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     e = base.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
     n_edges = e.count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint()
         n_next = nxt.count()
         unchanged = n_next == n_edges and nxt.exceptAll(e).isEmpty()
         e, n_edges = nxt, n_next
         if unchanged:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # At convergence every non-minimal node has exactly one edge, to its component's minimum.
     return nodes.join(e.select(F.col("src").alias("node"), F.col("dst").alias("component")), "node", "left") \
         .select("node", F.coalesce("component", "node").alias("component"))

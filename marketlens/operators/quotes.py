@@ -226,9 +226,11 @@ def exact_mean(x: Column) -> Column:
     """Mean of a DOUBLE column, summed exactly in decimal and returned as the nearest DOUBLE.
 
     Each double is taken at its shortest decimal form, so the result does
-    not depend on the order in which partitions are summed.
+    not depend on the order in which partitions are summed.  A group with a
+    value too large for the decimal type gets the plain mean of its doubles.
     """
-    return F.avg(x.cast(MEAN_DECIMAL)).cast("double")
+    exact = x.try_cast(MEAN_DECIMAL)
+    return F.when(F.count(x) == F.count(exact), F.avg(exact).cast("double")).otherwise(F.avg(x))
 
 
 def daily_averages(hourly: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Table layout under a job's folder (any Hadoop URI):
 
-* ``raw_log``        accepted live responses, partitioned by Moscow ``day``
+* ``raw_log``        accepted live responses, partitioned by Moscow ``day`` and ``input``
 * ``raw_rejects``    rejected responses with a ``reason``
 * ``hourly``         (date_time, currency_pair, rate), partitioned by ``day``
-* ``history``        (date, currency_pair, rate), one unpartitioned table
+* ``history``        (date, currency_pair, rate), one unpartitioned table; a merge
+                     writes the next version, ``history-v1`` and so on
 * ``range_rejects``  rejected date-range documents with a ``reason``
 
-Every step is safe to rerun on the same input: landing and the hourly step
-anti-join against what is already stored, the backfill only loads into a
+Every step is safe to rerun on the same input: landing knows the inputs it
+has stored, the hourly step anti-joins the stored hours, the backfill only loads into a
 missing or empty history, and the roll-up only adds days after the
 history's high-water mark.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from marketlens import schemas
 from marketlens.functions import timefn
 from marketlens.operators import quotes as q
-from marketlens.session import fresh_subdir, made_in_this_run, new_run_dir
+from marketlens.session import fresh_subdir, new_run_dir
 from marketlens.sources import storage
 from marketlens.sources.tables import read_table
 
@@ -33,8 +34,6 @@ DEFAULT_AS_OF = dt.date(2024, 7, 1)
 GAPS_AS_OF = dt.date(2025, 1, 1)
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, 0, 0, 0)
 
-REJECTS_SCHEMA = schemas.extended(schemas.RESPONSES, ("reason", T.StringType()))
-
 
 def _live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "live_responses")
@@ -46,17 +45,21 @@ def _range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- table steps
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, schema, keys: list[str]) -> None:
-    """Appends the rows of ``rows`` not yet stored at ``path`` (compared on ``keys``, nulls equal)."""
-    rows = rows.withColumn("day", F.col("date_time").cast("date"))
-    if storage.path_exists(spark, path):
-        stored = spark.read.schema(schemas.extended(schema, ("day", T.DateType()))).parquet(path)
-        # day and date_time are never null; plain equality on the partition column lets dynamic
-        # partition pruning read only the stored days that the new rows fall on.
-        cond = [rows["day"] == stored["day"], rows["date_time"] == stored["date_time"]]
-        cond += [rows[k].eqNullSafe(stored[k]) for k in keys if k != "date_time"]
-        rows = rows.join(stored.select("day", *keys).distinct(), cond, "left_anti")
-    storage.append_partitioned(rows, path, "day", ["date_time"])
+def _append_input(spark: SparkSession, rows: DataFrame, path: str, input_id: str) -> None:
+    """Appends rows by day and input, unless that input is stored at ``path`` already.
+
+    An append appears as a whole when it is committed, so a stored input is complete.
+    """
+    if not storage.any_path(spark, f"{path}/day=*/input={input_id}"):
+        rows = rows.withColumns({"day": F.col("date_time").cast("date"), "input": F.lit(input_id)})
+        storage.append_partitioned(rows, path, "day", ["date_time"], below=["input"])
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A name for an input that depends on its rows alone, not on their order."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    n, mark = rows.agg(F.count(F.lit(1)), total).first()
+    return f"{n}-{int(mark or 0) % (1 << 64):016x}"
 
 
 class RejectedResponses(RuntimeError):
@@ -64,11 +67,12 @@ class RejectedResponses(RuntimeError):
 
 
 def land_responses(spark: SparkSession, responses: DataFrame, raw_log: str, rejects: str,
-                   fail_on_reject: bool = False) -> None:
+                   fail_on_reject: bool = False, input_id: str | None = None) -> None:
     """Appends accepted responses unchanged to the raw log and rejected ones, with a reason, apart.
 
-    Repeated input rows stay repeated; rows already landed by an earlier run
-    of the same input are not landed again.  With ``fail_on_reject`` (the
+    Every row of a new input is landed, whatever the log holds.  An input
+    that was landed before is left out; ``input_id`` names it (letters,
+    digits, ``-`` and ``_``), and by default its rows do.  With ``fail_on_reject`` (the
     single-response behaviour of a polling job) any rejected response raises
     before anything is written.
     """
@@ -79,8 +83,9 @@ def land_responses(spark: SparkSession, responses: DataFrame, raw_log: str, reje
     c = q.classify(responses).drop("_v")
     accepted = c.where(F.col("reason") == "ok").select("date_time", "raw_response")
     rejected = c.where(F.col("reason") != "ok").select("date_time", "http_status", "raw_response", "reason")
-    _append_new(spark, accepted, raw_log, schemas.RAW_LOG, ["date_time", "raw_response"])
-    _append_new(spark, rejected, rejects, REJECTS_SCHEMA, ["date_time", "http_status", "raw_response"])
+    input_id = input_id or fingerprint(responses)
+    _append_input(spark, accepted, raw_log, input_id)
+    _append_input(spark, rejected, rejects, input_id)
 
 
 def extend_hourly(spark: SparkSession, accepted_rows: DataFrame, hourly: str) -> None:
@@ -148,21 +153,15 @@ def rollup_stored_step(spark: SparkSession, hourly: str, history: str, staging:
     return staged
 
 
-def merge_step(spark: SparkSession, fresh: DataFrame, history: str, staging: str) -> DataFrame:
-    """Upserts ``fresh`` into ``history`` by key and returns the updated table.
-
-    The merged table is staged in a new folder first, then replaces the
-    history's files.  Only a history table created by a run of this process
-    is replaced; for any other table use :func:`write_merged_history`, which
-    writes the result to a new path and leaves the old table alone.
-    """
-    if not made_in_this_run(history):
-        raise ValueError(f"{history} was not created by this run; use write_merged_history")
-    staging = fresh_subdir(staging)
-    write_merged_history(spark, fresh, history, staging)
-    staged = spark.read.schema(schemas.DAILY).parquet(staging)
-    storage.write_sorted(staged, history, ["date", "currency_pair"], mode="overwrite")
-    return read_history(spark, history)
+def history_versions(spark: SparkSession, out: str) -> tuple[str, str]:
+    """Paths of the newest complete version of the history under ``out``, and of the next one."""
+    n = 0
+    while storage.path_exists(spark, f"{out}/history-v{n + 1}"):
+        n += 1
+    last = n
+    while last and not storage.path_exists(spark, f"{out}/history-v{last}/_SUCCESS"):
+        last -= 1
+    return f"{out}/history-v{last}" if last else f"{out}/history", f"{out}/history-v{n + 1}"
 
 
 def write_merged_history(spark: SparkSession, fresh: DataFrame, history: str, target: str) -> DataFrame:
@@ -184,9 +183,10 @@ def run_live_job(spark: SparkSession, responses: DataFrame, out: str) -> DataFra
 def run_history_job(spark: SparkSession, range_responses: DataFrame, out: str,
                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Backfills once, then appends rounded daily averages of ``<out>/hourly``; returns the history."""
-    backfill_once(spark, range_responses, f"{out}/history", f"{out}/range_rejects", as_of)
-    rollup_stored_step(spark, f"{out}/hourly", f"{out}/history", f"{out}/_staged_rollup")
-    return read_history(spark, f"{out}/history")
+    history, _ = history_versions(spark, out)
+    backfill_once(spark, range_responses, history, f"{out}/range_rejects", as_of)
+    rollup_stored_step(spark, f"{out}/hourly", history, f"{out}/_staged_rollup")
+    return read_history(spark, history)
 
 
 def live_quote_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -205,8 +205,9 @@ def quote_history_backfill(spark: SparkSession, tables_dir: str, as_of: dt.date
                            out_dir: str | None = None) -> DataFrame:
     """Backfills the daily history from date-range responses; returns the history table."""
     out = out_dir or new_run_dir(spark, "history_backfill")
-    backfill_once(spark, _range(spark, tables_dir), f"{out}/history", f"{out}/range_rejects", as_of)
-    return read_history(spark, f"{out}/history")
+    history, _ = history_versions(spark, out)
+    backfill_once(spark, _range(spark, tables_dir), history, f"{out}/range_rejects", as_of)
+    return read_history(spark, history)
 
 
 def daily_quote_rollup(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -214,8 +215,9 @@ def daily_quote_rollup(spark: SparkSession, tables_dir: str, as_of: dt.date = DE
     """One daily run after a live run: backfill if needed, then append averages; returns the appended rows."""
     out = out_dir or new_run_dir(spark, "daily_rollup")
     run_live_job(spark, _live(spark, tables_dir), out)
-    backfill_once(spark, _range(spark, tables_dir), f"{out}/history", f"{out}/range_rejects", as_of)
-    return rollup_stored_step(spark, f"{out}/hourly", f"{out}/history", f"{out}/_staged_rollup",
+    history, _ = history_versions(spark, out)
+    backfill_once(spark, _range(spark, tables_dir), history, f"{out}/range_rejects", as_of)
+    return rollup_stored_step(spark, f"{out}/hourly", history, f"{out}/_staged_rollup",
                               complete_days_only)
 
 
@@ -237,13 +239,27 @@ def daily_history_merge(spark: SparkSession, tables_dir: str, as_of: dt.date = D
                         out_dir: str | None = None) -> DataFrame:
     """Backfill, then upsert every day's fresh rounded average into the history; returns the history."""
     out = out_dir or new_run_dir(spark, "history_merge")
-    backfill_once(spark, _range(spark, tables_dir), f"{out}/history", f"{out}/range_rejects", as_of)
+    history, following = history_versions(spark, out)
+    backfill_once(spark, _range(spark, tables_dir), history, f"{out}/range_rejects", as_of)
     fresh = q.daily_averages(q.normalize(q.accepted(_live(spark, tables_dir))))
-    return merge_step(spark, fresh, f"{out}/history", f"{out}/_staged_merge")
+    return write_merged_history(spark, fresh, history, following)
 
 
 # ---------------------------------------------------------------- reports without writes
 
+def hourly_series_partition_check(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load audit: stored rows per day partition of a fresh hourly series against the rows that should be there."""
+    out = out_dir or new_run_dir(spark, "hourly_audit")
+    extend_hourly(spark, q.accepted(_live(spark, tables_dir)), f"{out}/hourly")
+    stored = storage.read_or_empty(spark, f"{out}/hourly", schemas.extended(schemas.HOURLY, ("day", T.DateType())))
+    stored = stored.groupBy("day").agg(F.count(F.lit(1)).alias("stored_rows"))
+    wanted = hourly_series(spark, tables_dir).groupBy(F.col("date_time").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("input_rows"))
+    counts = stored.join(wanted, "day", "full").fillna(0)
+    return counts.select("day", "stored_rows", "input_rows",
+                         (F.col("stored_rows") == F.col("input_rows")).alias("matches"))
+
+
 def live_response_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed live response classified as accepted or rejected with the first failed rule."""
     return q.validation(_live(spark, tables_dir))

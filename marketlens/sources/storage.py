@@ -7,6 +7,8 @@ moved by Spark writers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a Hadoop path pattern."""
+    fs, p = fs_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` when it does not exist yet."""
     if path_exists(spark, path):
@@ -43,8 +51,8 @@ def table_is_missing_or_empty(spark: SparkSession, path: str) -> bool:
 
 
 def append_partitioned(df: DataFrame, path: str, day_col: str, sort_cols: list[str],
-                       files_per_day: int = 1) -> None:
-    """Appends ``df`` partitioned by ``day_col``, each file sorted by ``sort_cols``.
+                       files_per_day: int = 1, below: Sequence[str] = ()) -> None:
+    """Appends ``df`` partitioned by ``day_col`` and the columns ``below`` it, each file sorted by ``sort_cols``.
 
     Days are hash-spread over all shuffle partitions, so many small days are
     written in parallel, one file each.  ``files_per_day`` > 1 also spreads
@@ -59,7 +67,7 @@ def append_partitioned(df: DataFrame, path: str, day_col: str, sort_cols: list[s
         df.repartition(n, *keys)
         .sortWithinPartitions(day_col, *sort_cols)
         .write.mode("append")
-        .partitionBy(day_col)
+        .partitionBy(day_col, *below)
         .parquet(path)
     )
 

@@ -24,9 +24,10 @@ def _after_in_band(t: np.ndarray, tie: np.ndarray, band: int, groups: np.ndarray
     n = len(t)
     g = np.zeros(n, dtype=np.int64) if groups is None else groups
     order = np.lexsort((tie, t, g))
-    rel = t - t.min()
-    key = (g[order] << 40) + rel[order]
-    upper = np.searchsorted(key, key + band, side="right")
+    # Ranks of the times and of the ends of their bands, so that group and time fit one number.
+    ranks = np.unique(np.concatenate([t, t + band]), return_inverse=True)[1]
+    start = g[order] * (2 * n)
+    upper = np.searchsorted(start + ranks[:n][order], start + ranks[n:][order], side="right")
     out = np.empty(n, dtype=np.int64)
     out[order] = upper - np.arange(1, n + 1)
     return out
@@ -35,7 +36,7 @@ def _after_in_band(t: np.ndarray, tie: np.ndarray, band: int, groups: np.ndarray
 def band_pairs_from_anchors(t: np.ndarray, tie: np.ndarray, action: np.ndarray, pos: np.ndarray,
                             anchor: np.ndarray, band: int) -> int:
     """Pairs {x, y} with x an anchor, x before y in (t, tie) order, t_y - t_x <= band,
-    different ``action`` and different ``pos``.  Times must span less than 2**40 units.
+    different ``action`` and different ``pos``.
     """
     if len(t) < 2 or not anchor.any():
         return 0
@@ -77,8 +78,7 @@ def band_pairs_per_cell(cell: np.ndarray, t: np.ndarray, tie: np.ndarray, action
                         anchor: np.ndarray, band: int) -> np.ndarray:
     """:func:`band_pairs_from_anchors` for many disjoint cells at once; returns one total per cell id.
 
-    ``cell`` holds ids 0..C-1; pairs never cross cells.  Times must span
-    less than 2**40 units.
+    ``cell`` holds ids 0..C-1; pairs never cross cells.
     """
     n_cells = int(cell.max()) + 1 if len(cell) else 0
     if len(t) < 2 or not anchor.any():

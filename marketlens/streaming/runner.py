@@ -10,10 +10,13 @@ from marketlens.sources import storage
 
 
 def source_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Stream source path of an input table: its folder, or a glob matching it when it is one file."""
+    """Stream source path of an input table: its folder, or a pattern that matches only it when it is one file.
+
+    A file source needs a folder or a pattern, so one character is put in brackets.
+    """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     fs, p = storage.fs_path(spark, path)
-    return f"{path}*" if fs.isFile(p) else path
+    return f"{path[:-1]}[{path[-1]}]" if fs.isFile(p) else path
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,

@@ -13,6 +13,7 @@ from marketlens.operators import bandpairs, crossaccount, quality, quotes
 from marketlens.operators import trades as tr
 from marketlens.plans import quotes as qjobs
 from marketlens.plans import surveillance
+from tests.helpers import assert_same_rows, data_root, spark_rows
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
 
@@ -322,3 +323,67 @@ def test_cutoff_literal_ignores_session_zone(spark):
         assert [r.t for r in df.where(F.col("t") >= lit).collect()] == [dt.datetime(2024, 7, 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_new_input_lands_whole_even_if_rows_are_known(spark):
+    out = tempfile.mkdtemp(prefix="landing-")
+    x, y = (at(0), 200, body(1)), (at(1), 200, body(2))
+    for rows in ([x], [x, y], [x, y]):
+        qjobs.land_responses(spark, live(spark, rows), f"{out}/raw", f"{out}/rej")
+    assert spark.read.parquet(f"{out}/raw").count() == 3
+
+
+def test_odd_payloads_do_not_stop_the_live_job(spark):
+    # Made-up payloads: a timestamp in milliseconds, one beyond any time, a huge rate, two objects in one body.
+    out = tempfile.mkdtemp(prefix="odd-")
+    rows = [(at(0), 200, body(1704067200000, "1.0")), (at(1), 200, body(10**18, "2.0")),
+            (at(2), 200, body(1704067200, "1e30")), (at(3), 200, '{"success":true}{"x":1}')]
+    hourly = qjobs.run_live_job(spark, live(spark, rows), out)
+    assert hourly.count() == 3
+    assert {r.rate for r in quotes.daily_averages(hourly).select("rate").collect()} == {1.0, 2.0, 1e30}
+    assert spark.read.parquet(f"{out}/raw_rejects").count() == 1
+
+
+def test_history_merge_updates_an_existing_history(spark):
+    tables = f"{data_root()}/sf0.001"
+    out = tempfile.mkdtemp(prefix="merge-")
+    first = spark_rows(qjobs.daily_history_merge(spark, tables, out_dir=out))
+    assert_same_rows(spark_rows(qjobs.daily_history_merge(spark, tables, out_dir=out)), first)
+
+
+def test_history_jobs_add_nothing_on_a_rerun(spark):
+    tables = f"{data_root()}/sf0.001"
+    out = tempfile.mkdtemp(prefix="rerun-")
+    first = spark_rows(qjobs.quote_history_job(spark, tables, out_dir=out))
+    assert_same_rows(spark_rows(qjobs.quote_history_job(spark, tables, out_dir=out)), first)
+    for complete in (False, True):
+        assert qjobs.daily_quote_rollup(spark, tables, out_dir=out, complete_days_only=complete).count() == 0
+
+
+def test_every_day_of_the_hourly_series_is_stored(spark):
+    rows = qjobs.hourly_series_partition_check(spark, f"{data_root()}/odd").collect()
+    assert rows and all(r.matches for r in rows)
+
+
+def test_pair_counts_of_a_busy_account_stay_linear(spark):
+    # Made-up trades: 100,000 of one account within one bin, buys and sells in turn, all within the band.
+    x = spark.range(100_000).selectExpr(
+        "1 as login", "'EURUSD' as symbol", "cast(id % 2 as int) as cmd", "id as ticket",
+        "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, cast(id % 20 as decimal(18,6))) as open_time")
+    from marketlens.operators import bandpairs
+    assert bandpairs.mt4_pair_counts(x).first().paired_deals_30_sec == 50_000 ** 2
+
+
+def test_metrics_report_of_hand_made_tables(spark):
+    # Made-up trades: login 7 has a 10 s trade and an opposite pair on MT4; login 8 a 5 s position on MT5.
+    folder = tempfile.mkdtemp(prefix="report-")
+    mt4(spark, [(1, 7, at(0), at(10), "EURUSD", 0), (2, 7, at(20), at(900), "EURUSD", 1),
+                (3, 7, at(25), at(30), "EURUSD", 1)]).write.parquet(f"{folder}/mt4_trades.parquet")
+    spark.createDataFrame([(3, "10")], schemas.MT4_MARKS).write.parquet(f"{folder}/mt4_marks.parquet")
+    mt5(spark, [(1, 50, 8, at(0), "EURUSD", 0, 0), (2, 50, 8, at(5), "EURUSD", 1, 1)]).write.parquet(
+        f"{folder}/mt5_deals.parquet")
+    spark.createDataFrame([], schemas.MT5_MARKS).write.parquet(f"{folder}/mt5_marks.parquet")
+    report = [tuple(r) for r in surveillance.trading_metrics_report(spark, folder).collect()]
+    assert [r[0] for r in report] == [7, 8]
+    assert (report[0][1], report[0][2], report[1][1]) == (1, 1, 1)
+    assert surveillance.top_accounts(spark, folder, k=1).count() == 1
