@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.parcels import by_bucket
+from marketlens.llm.parcels import by_bucket, pack, unpack
 from marketlens.llm.wordhash import mix, pieces, runs, whole, words
 from marketlens.operators.graph import connected_components
 from marketlens.session import shared_dir
 
 BUCKET_BYTES = 24_000_000
 CLASS_GROWTH = 1.25
-COLUMNS = 64
+COLUMNS = 256
 _U = np.uint64
 
 
@@ -190,20 +190,24 @@ def _tokens(k: int):
                 counts = np.bincount(column, minlength=len(sets.n) * COLUMNS).astype(np.uint32).reshape(-1, COLUMNS)
                 tokens = pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()), pa.array(sets.tokens.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(sets.keys().view(np.int64)), tokens, pa.array([c.tobytes() for c in counts], pa.binary())],
+                    [pa.array(sets.keys().view(np.int64)), tokens, pa.array([pack(c) for c in counts], pa.binary())],
                     names=["node", "tokens", "counts"])
 
     return make
 
 
-def _open_groups(percent: int):
-    """Pairs of sets from different groups of a meeting whose overlap could suffice."""
+def _open_groups(percent: int, best_only: bool):
+    """Pairs of sets from different groups of a meeting whose overlap could suffice.
+
+    ``best_only`` gives the likeliest member of a group for each set, which
+    is enough for most sets to join it.
+    """
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         out = [np.empty((0, 2), np.int64)]
         for _, meeting in group.groupby("meeting"):
             meeting = meeting.sort_values("component")
-            counts = np.stack([np.frombuffer(c, np.uint32) for c in meeting["counts"]]).astype(np.int32)
+            counts = np.stack([unpack(c) for c in meeting["counts"]]).astype(np.int32)
             node, size = meeting["node"].to_numpy(), counts.sum(axis=1)
             start = np.flatnonzero(np.append(True, np.diff(meeting["component"].to_numpy()) != 0))
             end = np.append(start[1:], len(node))
@@ -214,7 +218,11 @@ def _open_groups(percent: int):
                 for q in rest[100 * bound >= percent * size[rest]]:
                     members = np.arange(start[g], end[g])
                     overlap = np.minimum(counts[members], counts[q]).sum(axis=1)
-                    members = members[overlap >= needed(size[members] + size[q], percent)]
+                    likely = overlap >= needed(size[members] + size[q], percent)
+                    if best_only and likely.any():
+                        closest = np.argmax(np.where(likely, overlap / (size[members] + size[q]), 0))
+                        likely = np.arange(len(members)) == closest
+                    members = members[likely]
                     out.append(np.stack([np.full(len(members), node[q]), node[members]], axis=1))
         pairs = np.unique(np.sort(np.concatenate(out), axis=1), axis=0)
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -267,15 +275,22 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     links = similar_pairs(star, tokens, percent).checkpoint()
     groups = connected_components(links, "a", "b")
 
-    member = meetings.join(groups, "node", "left").select(
-        "meeting", "node", F.coalesce("component", "node").alias("component"))
-    mixed = member.groupBy("meeting").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
-                                          F.max("component").alias("high")).where("n > 2 and low != high")
-    pairs = member.join(mixed.select("meeting"), "meeting").join(tokens.select("node", "counts"), "node").groupBy(
-        F.pmod("meeting", F.lit(4 * buckets)).alias("part")).applyInPandas(_open_groups(percent), "a long, b long")
-    more = similar_pairs(pairs.distinct().join(star, ["a", "b"], "left_anti"), tokens, percent).checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), "a", "b")
+    # First each set meets the likeliest member of every other group, then whatever could still be similar.
+    compared = star
+    for best_only in (True, False):
+        member = meetings.join(groups, "node", "left").select(
+            "meeting", "node", F.coalesce("component", "node").alias("component"))
+        mixed = member.groupBy("meeting").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+                                              F.max("component").alias("high")).where("n > 2 and low != high")
+        pairs = member.join(mixed.select("meeting"), "meeting").join(tokens.select("node", "counts"), "node").groupBy(
+            F.pmod("meeting", F.lit(4 * buckets)).alias("part")).applyInPandas(
+            _open_groups(percent, best_only), "a long, b long").distinct().join(
+            compared, ["a", "b"], "left_anti").checkpoint()
+        more = similar_pairs(pairs, tokens, percent).checkpoint()
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = connected_components(links, "a", "b")
+        compared = compared.unionByName(pairs)
 
     # The smallest key of each set, then of each class of sets, so that no class is gathered.
     nodes = keyed.groupBy("node").agg(F.min("key").alias("low")).join(groups, "node", "left").select(
