@@ -32,6 +32,8 @@ from marketlens.session import shared_dir
 BUCKET_BYTES = 24_000_000
 CLASS_GROWTH = 1.25
 COLUMNS = 256
+GROUPS_AT_ONCE = 64
+PAIRS_AT_ONCE = 1 << 20
 _U = np.uint64
 
 
@@ -196,6 +198,20 @@ def _tokens(k: int):
     return make
 
 
+def _overlaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Most tokens that each row of ``a`` can share with each row of ``b``, from their counts per column.
+
+    The smaller of two counts is the number of levels that both reach, so a
+    matrix product per level adds up all pairs at once.
+    """
+    floor = np.minimum(a.min(axis=0), b.min(axis=0))
+    a, b = a - floor, b - floor
+    out = np.full((len(a), len(b)), floor.sum(), np.float64)
+    for level in range(1, min(a.max(), b.max()) + 1):
+        out += (a >= level).astype(np.float32) @ (b >= level).astype(np.float32).T
+    return out
+
+
 def _open_groups(percent: int, best_only: bool):
     """Pairs of sets from different groups of a meeting whose overlap could suffice.
 
@@ -212,18 +228,20 @@ def _open_groups(percent: int, best_only: bool):
             start = np.flatnonzero(np.append(True, np.diff(meeting["component"].to_numpy()) != 0))
             end = np.append(start[1:], len(node))
             matrix = np.maximum.reduceat(counts, start)  # a row per group: no member has more in any column
+            least = np.minimum.reduceat(size, start)
             for g in range(len(start) - 1):
+                if g % GROUPS_AT_ONCE == 0:
+                    bound = _overlaps(matrix[g:g + GROUPS_AT_ONCE], counts)
                 rest = np.arange(end[g], len(node))
-                bound = np.minimum(counts[rest], matrix[g]).sum(axis=1)
-                for q in rest[100 * bound >= percent * size[rest]]:
-                    members = np.arange(start[g], end[g])
-                    overlap = np.minimum(counts[members], counts[q]).sum(axis=1)
-                    likely = overlap >= needed(size[members] + size[q], percent)
-                    if best_only and likely.any():
-                        closest = np.argmax(np.where(likely, overlap / (size[members] + size[q]), 0))
-                        likely = np.arange(len(members)) == closest
-                    members = members[likely]
-                    out.append(np.stack([np.full(len(members), node[q]), node[members]], axis=1))
+                asking = rest[bound[g % GROUPS_AT_ONCE, rest] >= needed(least[g] + size[rest], percent)]
+                members = np.arange(start[g], end[g])
+                for q in np.array_split(asking, 1 + len(asking) * len(members) // PAIRS_AT_ONCE) if len(asking) else []:
+                    overlap, total = _overlaps(counts[members], counts[q]), size[members][:, None] + size[q]
+                    likely = overlap >= needed(total, percent)
+                    if best_only:
+                        likely &= np.argmax(likely * overlap / total, axis=0) == np.arange(len(members))[:, None]
+                    m, n = np.nonzero(likely)
+                    out.append(np.stack([node[q[n]], node[members[m]]], axis=1))
         pairs = np.unique(np.sort(np.concatenate(out), axis=1), axis=0)
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
