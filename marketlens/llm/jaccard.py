@@ -212,6 +212,23 @@ def _overlaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
+def _near_leaders(percent: int):
+    """Pairs of the first set of a meeting and each other one whose overlap with it could suffice."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        out = [np.empty((0, 2), np.int64)]
+        for _, meeting in group.groupby("meeting"):
+            meeting = meeting.sort_values("node")
+            counts, node = np.stack([unpack(c) for c in meeting["counts"]]).astype(np.int32), meeting["node"].to_numpy()
+            size = counts.sum(axis=1)
+            near = node[1:][np.minimum(counts[0], counts[1:]).sum(axis=1) >= needed(size[0] + size[1:], percent)]
+            out.append(np.stack([np.full(len(near), node[0]), near], axis=1))
+        pairs = np.unique(np.concatenate(out), axis=0)
+        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return compare
+
+
 def _open_groups(percent: int, best_only: bool):
     """Pairs of sets from different groups of a meeting whose overlap could suffice.
 
@@ -287,22 +304,22 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         _tokens(shingle_words), "node long, tokens array<long>, counts binary").groupBy("node").agg(
         F.first("tokens").alias("tokens"), F.first("counts").alias("counts")).checkpoint()
 
-    leaders = meetings.groupBy("meeting").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n"))
-    star = meetings.join(leaders, "meeting").where(F.col("a") != F.col("node")).select(
-        "a", F.col("node").alias("b")).distinct()
-    links = similar_pairs(star, tokens, percent).checkpoint()
+    def met(members: DataFrame, compare) -> DataFrame:
+        """Pairs that ``compare`` finds in each meeting from the counts of its members."""
+        return members.join(tokens.select("node", "counts"), "node").groupBy(
+            F.pmod("meeting", F.lit(4 * buckets)).alias("part")).applyInPandas(compare, "a long, b long").distinct()
+
+    compared = met(meetings, _near_leaders(percent)).checkpoint()
+    links = similar_pairs(compared, tokens, percent).checkpoint()
     groups = connected_components(links, "a", "b")
 
     # First each set meets the likeliest member of every other group, then whatever could still be similar.
-    compared = star
     for best_only in (True, False):
         member = meetings.join(groups, "node", "left").select(
             "meeting", "node", F.coalesce("component", "node").alias("component"))
         mixed = member.groupBy("meeting").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
                                               F.max("component").alias("high")).where("n > 2 and low != high")
-        pairs = member.join(mixed.select("meeting"), "meeting").join(tokens.select("node", "counts"), "node").groupBy(
-            F.pmod("meeting", F.lit(4 * buckets)).alias("part")).applyInPandas(
-            _open_groups(percent, best_only), "a long, b long").distinct().join(
+        pairs = met(member.join(mixed.select("meeting"), "meeting"), _open_groups(percent, best_only)).join(
             compared, ["a", "b"], "left_anti").checkpoint()
         more = similar_pairs(pairs, tokens, percent).checkpoint()
         if not more.isEmpty():
