@@ -16,6 +16,7 @@ pairs are listed within a group.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 from marketlens.llm.parcels import by_bucket, pack, unpack
 from marketlens.llm.wordhash import mix, pieces, runs, whole, words
 from marketlens.operators.graph import connected_components
-from marketlens.session import shared_dir
+from marketlens.session import new_run_dir
 
 BUCKET_BYTES = 24_000_000
 CLASS_GROWTH = 1.25
 COLUMNS = 256
 GROUPS_AT_ONCE = 64
+MOST_BUCKETS = 100_000  # Spark's own default limit for a table
 PAIRS_AT_ONCE = 1 << 20
 _U = np.uint64
 
@@ -274,40 +276,13 @@ def similar_pairs(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFram
         both * (100 + percent) >= percent * (F.size("left") + F.size("right"))).select("a", "b")
 
 
-def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Classes of documents linked by a Jaccard similarity of at least ``percent``.
-
-    Words are lower-cased (A-Z); a document's set holds its distinct runs of
-    ``shingle_words`` words, or all its words as one token if it has fewer.
-    Returns a row per document: the key, ``text_hash`` (xxhash64 of the
-    text), ``n_shingles`` and ``component_id``, the smallest key that can be
-    reached by links.  A document without words is linked with nothing.
-    Null keys do not count, so a class without any key has a null id.
-    Repeated rows are linked like other copies.  An empty table gives no rows.
-    """
-    shared_dir(docs.sparkSession)
-    size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
-    buckets = max(1, math.ceil(size / BUCKET_BYTES))
-    rows = docs.select(docs[key].cast("long").alias("key"), F.xxhash64(docs[text]).alias("text_hash"),
-                       docs[text].alias("text"))
-    meetings = rows.select("text").mapInArrow(
-        _parcels(shingle_words, percent, buckets), "bucket int, codes binary, nodes binary, n binary").groupBy(
-        "bucket").applyInPandas(_meetings, "meeting long, node long").distinct().checkpoint()
-    keyed = rows.mapInArrow(_describe(shingle_words), "key long, text_hash long, n_shingles long, node long").checkpoint()
-
-    # One document stands for each set that met another.
-    last = F.lit((1 << 63) - 1)
-    one = keyed.join(meetings.select("node").distinct(), "node").groupBy("node").agg(
-        F.min(F.struct(F.coalesce("key", last).alias("id"), "text_hash")).alias("one")).select("one.*")
-    tokens = rows.withColumn("id", F.coalesce("key", last)).join(one, ["id", "text_hash"]).select("text").mapInArrow(
-        _tokens(shingle_words), "node long, tokens array<long>, counts binary").groupBy("node").agg(
-        F.first("tokens").alias("tokens"), F.first("counts").alias("counts")).checkpoint()
+def similar_groups(meetings: DataFrame, tokens: DataFrame, percent: int, parts: int) -> DataFrame:
+    """(node, component) of the sets that are similar to another, found among the members of each meeting."""
 
     def met(members: DataFrame, compare) -> DataFrame:
         """Pairs that ``compare`` finds in each meeting from the counts of its members."""
         return members.join(tokens.select("node", "counts"), "node").groupBy(
-            F.pmod("meeting", F.lit(4 * buckets)).alias("part")).applyInPandas(compare, "a long, b long").distinct()
+            F.pmod("meeting", F.lit(parts)).alias("part")).applyInPandas(compare, "a long, b long").distinct()
 
     compared = met(meetings, _near_leaders(percent)).checkpoint()
     links = similar_pairs(compared, tokens, percent).checkpoint()
@@ -326,6 +301,50 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             links = links.unionByName(more)
             groups = connected_components(links, "a", "b")
         compared = compared.unionByName(pairs)
+    return groups
+
+
+def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Classes of documents linked by a Jaccard similarity of at least ``percent``.
+
+    Words are lower-cased (A-Z); a document's set holds its distinct runs of
+    ``shingle_words`` words, or all its words as one token if it has fewer.
+    Returns a row per document: the key, ``text_hash`` (xxhash64 of the
+    text), ``n_shingles`` and ``component_id``, the smallest key that can be
+    reached by links.  A document without words is linked with nothing.
+    Null keys do not count, so a class without any key has a null id.
+    Repeated rows are linked like other copies.  An empty table gives no rows.
+    """
+    spark = docs.sparkSession
+    run_dir = new_run_dir(spark, "near-copies")  # also sets the checkpoint folder
+    size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
+    buckets = max(1, math.ceil(size / BUCKET_BYTES))
+    rows = docs.select(docs[key].cast("long").alias("key"), F.xxhash64(docs[text]).alias("text_hash"),
+                       docs[text].alias("text"))
+    meetings = rows.select("text").mapInArrow(
+        _parcels(shingle_words, percent, buckets), "bucket int, codes binary, nodes binary, n binary").groupBy(
+        "bucket").applyInPandas(_meetings, "meeting long, node long").distinct().checkpoint()
+    keyed = rows.mapInArrow(_describe(shingle_words), "key long, text_hash long, n_shingles long, node long").checkpoint()
+
+    # One document stands for each set that met another.  The list is written, so that Spark knows its size and
+    # sends it to the texts if it is small.
+    last = F.lit((1 << 63) - 1)
+    keyed.join(meetings.select("node").distinct(), "node").groupBy("node").agg(
+        F.min(F.struct(F.coalesce("key", last).alias("id"), "text_hash")).alias("one")).select("one.*").write.parquet(
+        f"{run_dir}/chosen")
+    one = spark.read.parquet(f"{run_dir}/chosen")
+    texts = rows.withColumn("id", F.coalesce("key", last)).join(one, ["id", "text_hash"]).select("text")
+    # Buckets keep the token sets in place, so that only the pairs move in the joins below.
+    table = f"near_copies_{uuid.uuid4().hex}"
+    partitions = min(MOST_BUCKETS, max(4 * buckets, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    texts.mapInArrow(_tokens(shingle_words), "node long, tokens array<long>, counts binary").repartition(
+        partitions, "node").dropDuplicates(["node"]).write.bucketBy(partitions, "node").sortBy("node").option(
+        "path", f"{run_dir}/tokens").saveAsTable(table)
+    try:
+        groups = similar_groups(meetings, spark.table(table), percent, 4 * buckets)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
 
     # The smallest key of each set, then of each class of sets, so that no class is gathered.
     nodes = keyed.groupBy("node").agg(F.min("key").alias("low")).join(groups, "node", "left").select(
