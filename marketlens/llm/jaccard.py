@@ -298,8 +298,8 @@ def similar_groups(meetings: DataFrame, tokens: DataFrame, percent: int, parts:
             compared, ["a", "b"], "left_anti").checkpoint()
         more = similar_pairs(pairs, tokens, percent).checkpoint()
         if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = connected_components(links, "a", "b")
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))  # joins in fewer rounds
+            groups = connected_components(known.unionByName(more), "a", "b")
         compared = compared.unionByName(pairs)
     return groups
 
