@@ -23,12 +23,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of near copies, and all without an id."""
-    classes = jaccard.near_copies(docs)
-    kept = classes.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).groupBy(
-        F.coalesce("doc_id", F.lit(-1)).alias("_id")).agg(F.min("text_hash").alias("_text"))
-    rows = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_text": F.xxhash64("text")})
-    return rows.join(kept, ["_id", "_text"]).dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    """Keeps one document of each class of near copies: that with the smallest id, or any if none has an id."""
+    first = jaccard.near_copies(docs).where(
+        F.col("component_id").isNull() | (F.col("doc_id") == F.col("component_id"))).groupBy("class_id").agg(
+        F.min("component_id").alias("_id"), F.min("text_hash").alias("_text"))
+
+    def marked(rows: DataFrame, key: str) -> DataFrame:
+        """Joins skip nulls, so a missing id has a mark of its own."""
+        return rows.withColumns({"_none": F.col(key).isNull(), "_id": F.coalesce(key, F.lit(0))})
+
+    rows = marked(docs, "doc_id").withColumn("_text", F.xxhash64("text"))
+    return rows.join(marked(first, "_id").drop("class_id"), ["_none", "_id", "_text"]).dropDuplicates(
+        ["_none", "_id", "_text"]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

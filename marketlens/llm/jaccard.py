@@ -311,10 +311,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Words are lower-cased (A-Z); a document's set holds its distinct runs of
     ``shingle_words`` words, or all its words as one token if it has fewer.
     Returns a row per document: the key, ``text_hash`` (xxhash64 of the
-    text), ``n_shingles`` and ``component_id``, the smallest key that can be
-    reached by links.  A document without words is linked with nothing.
-    Null keys do not count, so a class without any key has a null id.
-    Repeated rows are linked like other copies.  An empty table gives no rows.
+    text), ``n_shingles``, ``component_id``, the smallest key that can be
+    reached by links, and ``class_id``, which tells classes apart even if
+    they share that key or have none.  A document without words is linked
+    with nothing but its own repeats.  Null keys do not count, so a class
+    without any key has a null ``component_id``.  Repeated rows are linked like other copies.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     run_dir = new_run_dir(spark, "near-copies")  # also sets the checkpoint folder
@@ -350,6 +351,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     nodes = keyed.groupBy("node").agg(F.min("key").alias("low")).join(groups, "node", "left").select(
         "node", "low", F.coalesce("component", "node").alias("component"))
     lowest = nodes.groupBy("component").agg(F.min("low").alias("component_id"))
-    return keyed.join(nodes.join(lowest, "component").select("node", "component_id"), "node").select(
+    wordless = F.col("n_shingles") == 0
+    return keyed.join(nodes.join(lowest, "component").select("node", "component", "component_id"), "node").select(
         F.col("key").alias(key), "text_hash", "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
+        F.when(wordless, F.col("key")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(wordless, F.xxhash64("key", "text_hash")).otherwise(F.col("component")).alias("class_id"))

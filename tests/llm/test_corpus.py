@@ -253,3 +253,16 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, rows):
             if n < 4:
                 assert docs.columns == columns, name
         assert (docs.count() > 0) == bool(given)
+
+
+def test_near_copy_stage_keeps_different_texts_without_or_with_shared_ids(spark):
+    import corpus_pipeline
+
+    rng = random.Random(4)
+    text = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(6)]
+    given = [(None, text[0]), (None, text[1]), (None, text[1]), (7, text[2]), (7, text[3]), (9, text[4]), (8, text[4]),
+             (None, text[4]), (0, text[5]), (None, text[5] + " end")]
+    docs = spark.createDataFrame(given, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(None, text[0]), (None, text[1]), (7, text[2]), (7, text[3]), (8, text[4]), (0, text[5])], key=str)
