@@ -16,8 +16,13 @@ LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without letters and those that no learned language fits."""
+    """Drops documents without letters and those that no learned language fits.
+
+    If no document names its language, there is nothing to learn from, and all with letters stay.
+    """
     model = language.train(docs, F.lit(True))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model)
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("doc.*")
 

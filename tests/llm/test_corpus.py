@@ -266,3 +266,11 @@ def test_near_copy_stage_keeps_different_texts_without_or_with_shared_ids(spark)
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted(
         [(None, text[0]), (None, text[1]), (7, text[2]), (7, text[3]), (8, text[4]), (0, text[5])], key=str)
+
+
+def test_language_stage_keeps_documents_if_none_names_its_language(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "été", None), (3, "12 34", None), (4, None, None),
+                                  (5, "", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
