@@ -62,17 +62,21 @@ def describe(found: DataFrame) -> DataFrame:
     })
 
 
-def label_by_format(found: DataFrame) -> DataFrame:
-    """Labels the findings whose form leaves no doubt, for want of reviewed ones.
+def format_label() -> Column:
+    """1 for described findings whose form shows a secret, 0 for clear false alarms, null for the others.
 
     Keys in an issuer's format, and values assigned to a name such as
-    ``password``, are secrets (1).  Plain numbers and values mostly made of
-    common words are not (0).  The others stay out.
+    ``password``, are secrets.  Plain numbers and values mostly made of
+    common words are not.
     """
     assigned = F.col("before").rlike(f"(?i)({NAMES})\\s*[=:]\\s*[\"']?$")
-    label = F.when(F.col("value").rlike("^[0-9_/+-]+$") | (F.col("covered") > 0.5), 0.0).when(
+    return F.when(F.col("value").rlike("^[0-9_/+-]+$") | (F.col("covered") > 0.5), 0.0).when(
         F.col("value").rlike(ISSUED) | assigned, 1.0)
-    return found.withColumn("label", label).where("label is not null")
+
+
+def label_by_format(found: DataFrame) -> DataFrame:
+    """The findings whose form leaves no doubt, with their ``label``, for want of reviewed ones."""
+    return found.withColumn("label", format_label()).where("label is not null")
 
 
 def train(labelled: DataFrame, sample_rows: int = 20_000, trees: int = 20,
@@ -97,14 +101,15 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, threshold: float =
     ``labelled`` holds reviewed findings (value, before, label 1 or 0); without
     it, the findings of ``docs`` whose form leaves no doubt teach the forest.
     Returns a row per document and distinct value: the key, text_hash,
-    ``start``, ``value``, ``probability`` and ``is_secret``.  If there is
-    nothing to learn from, every finding counts as a secret.  Null and empty
-    texts have no findings, and repeated rows have the same ones.
+    ``start``, ``value``, ``probability`` and ``is_secret``.  If there are not
+    both secrets and false alarms to learn from, only findings whose form
+    shows a secret are confirmed.  Null and empty texts have no findings, and
+    repeated rows have the same ones.
     """
     found = describe(findings(docs, key, text))
     model = train(label_by_format(found) if labelled is None else describe(labelled))
     if model is None:
-        judged = found.withColumn("probability", F.lit(1.0))
+        judged = found.withColumn("probability", F.coalesce(format_label(), F.lit(0.0)))
     else:
         judged = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)).withColumn(
             "probability", vector_to_array("probability")[1])

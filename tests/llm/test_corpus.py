@@ -274,3 +274,12 @@ def test_language_stage_keeps_documents_if_none_names_its_language(spark):
     docs = spark.createDataFrame([(1, "plain words", None), (2, "été", None), (3, "12 34", None), (4, None, None),
                                   (5, "", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
+def test_only_clear_secrets_are_confirmed_without_both_kinds_to_learn_from(spark):
+    # Made-up numbers, hashes and credentials.
+    digest = hashlib.sha1(b"made up").hexdigest()
+    clean = make(spark, [(1, f"card {10**15} paid", "en", "a"), (2, f"commit {digest} merged", "en", "a")])
+    assert [r.is_secret for r in secretscan.scan(clean).collect()] == [False, False]
+    keys = make(spark, [(1, f"token = {digest}", "en", "a"), (2, f"commit {digest} merged", "en", "a")])
+    assert {r.doc_id: r.is_secret for r in secretscan.scan(keys).collect()} == {1: True, 2: False}
