@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
@@ -28,18 +28,24 @@ ISSUED = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abprs]-|^s
 FEATURES = ["size", "changes", "covered", "digits", "upper", "path", "named", "assigned"]
 
 
-def findings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """A row per document and distinct candidate: key, text_hash, value, its first ``start`` (from 0), ``before``."""
+def _places(text: Column, pattern: str) -> Column:
+    """(start, value) of every match of ``pattern``, from the lengths of the matches and of the gaps between them."""
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    steps = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values,
+                       lambda gap, value: F.length(gap) + F.length(value))
+    ends = F.aggregate(steps, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+    return F.when(F.size(values) > 0, F.zip_with(
+        values, F.slice(ends, F.lit(2), F.size(values)),
+        lambda value, end: F.struct((end - F.length(value)).alias("start"), value.alias("value"))))
 
-    def ahead(value: Column) -> Column:
-        return F.call_function("substring_index", F.col("text"), value, F.lit(1))
 
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"),
-                       F.array_distinct(F.regexp_extract_all(docs[text], F.lit(CANDIDATE), F.lit(0))).alias("values"))
-    return rows.where(F.size("values") > 0).select("key", F.xxhash64("text").alias("text_hash"), F.explode(
-        F.transform("values", lambda v: F.struct(
-            v.alias("value"), F.length(ahead(v)).alias("start"),
-            F.right(ahead(v), F.lit(CONTEXT)).alias("before")))).alias("f")).select(
+def findings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """A row per document and place of a candidate: key, text_hash, ``start`` (from 0), value and ``before``."""
+    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), _places(docs[text], CANDIDATE).alias("places"))
+    return rows.where(F.size("places") > 0).select("key", F.xxhash64("text").alias("text_hash"), F.explode(
+        F.transform("places", lambda p: F.struct(
+            p["start"].alias("start"), p["value"].alias("value"),
+            F.right(F.substring(F.col("text"), F.lit(1), p["start"]), F.lit(CONTEXT)).alias("before")))).alias("f")).select(
         "key", "text_hash", "f.*")
 
 
@@ -100,8 +106,9 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, threshold: float =
 
     ``labelled`` holds reviewed findings (value, before, label 1 or 0); without
     it, the findings of ``docs`` whose form leaves no doubt teach the forest.
-    Returns a row per document and distinct value: the key, text_hash,
-    ``start``, ``value``, ``probability`` and ``is_secret``.  If there are not
+    Returns a row per document and place: the key, text_hash, ``start``,
+    ``value``, the ``probability`` there and ``is_secret``, which holds at all
+    places of a value in a document if one of them confirms it.  If there are not
     both secrets and false alarms to learn from, only findings whose form
     shows a secret are confirmed.  Null and empty texts have no findings, and
     repeated rows have the same ones.
@@ -113,8 +120,9 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, threshold: float =
     else:
         judged = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)).withColumn(
             "probability", vector_to_array("probability")[1])
+    likeliest = F.max("probability").over(Window.partitionBy("key", "text_hash", "value"))
     return judged.select(F.col("key").alias(key), "text_hash", "start", "value", "probability",
-                         (F.col("probability") >= threshold).alias("is_secret"))
+                         (likeliest >= threshold).alias("is_secret"))
 
 
 def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:

@@ -283,3 +283,14 @@ def test_only_clear_secrets_are_confirmed_without_both_kinds_to_learn_from(spark
     assert [r.is_secret for r in secretscan.scan(clean).collect()] == [False, False]
     keys = make(spark, [(1, f"token = {digest}", "en", "a"), (2, f"commit {digest} merged", "en", "a")])
     assert {r.doc_id: r.is_secret for r in secretscan.scan(keys).collect()} == {1: True, 2: False}
+
+
+def test_a_secret_is_found_at_every_place(spark):
+    # Made-up credentials; the first one is named in prose before it is assigned.
+    key, other = (hashlib.sha1(x).hexdigest() for x in (b"made up", b"another"))
+    text = f"é {key} is old; {10**15} and token = {key}, then {key}"
+    found = secretscan.scan(make(spark, [(1, text, "en", "a"), (2, f"see {other}", "en", "a")])).collect()
+    want = {(m.start(), m[0]) for m in re.finditer(f"{key}|{10**15}", text)}
+    assert {(r.start, r.value) for r in found if r.doc_id == 1} == want and len(found) == len(want) + 1
+    assert all(r.is_secret for r in found if r.value == key)
+    assert not any(r.is_secret for r in found if r.value == str(10**15))
