@@ -1,6 +1,7 @@
 """Finds credentials in texts and sorts out false alarms with a random forest.
 
-A finding is a run of 16 or more key characters with a digit.  The forest
+A finding is a run of 16 or more key characters with a digit, a key in an
+issuer's format, or any value assigned to a name such as ``password``.  The forest
 judges its length, its changes between kinds of characters, how much of it
 common words cover, whether it looks like a path, and the words before it.
 All of it runs as DataFrame operations.
@@ -14,34 +15,52 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
+RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
 CONTEXT = 40
 
 # Word parts that are common in names, paths and prose but not in random keys.
 COMMON = ("the", "and", "ing", "ion", "ent", "for", "with", "that", "from", "http", "www", "com", "org", "html", "data",
-          "file", "user", "test", "name", "page", "image", "index", "version", "license", "example", "content", "date")
+          "file", "user", "test", "name", "page", "image", "index", "version", "license", "example", "content", "date",
+          "required", "optional", "string", "none", "null", "true", "false", "your")
 # Names to which credentials are assigned.
 NAMES = "passwd|password|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key|auth|credential|bearer"
+# What stands between such a name and its value, but for a quotation mark.
+ASSIGNS = r"[\"'\]]{0,2}+\s*+[=:]{1,2}+>?+\s*+"
+# A value in quotation marks, or up to a gap or the next setting, without closing punctuation.
+ASSIGNED = (rf"(?i)(?:{NAMES}){ASSIGNS}(?:\"[^\"\r\n]+(?=\")|'[^'\r\n]+(?=')|"
+            r"[\"']?+[^\s\"']\S*?(?=[.,;:)\]}>\"']{0,3}(?:\s|$)|[&;,][\w.-]{1,40}[=:]))")
 # Formats in which issuers write their keys.
-ISSUED = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abprs]-|^sk_live_|^AIza[0-9A-Za-z_\-]{35}$"
+ISSUED = (r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]+|"
+          r"sk_live_[0-9A-Za-z]+|AIza[0-9A-Za-z_\-]{35})(?![A-Za-z0-9])")
 
+WHOLE_WORD = 8  # Shorter values are masked only where they stand alone.
 FEATURES = ["size", "changes", "covered", "digits", "upper", "path", "named", "assigned"]
 
 
-def _places(text: Column, pattern: str) -> Column:
-    """(start, value) of every match of ``pattern``, from the lengths of the matches and of the gaps between them."""
+def _places(text: Column, pattern: str, lead: str = "") -> Column:
+    """(start, value) of every match of ``pattern``, from the lengths of the matches and of the gaps between them.
+
+    ``lead`` matches what comes before the value in a match.
+    """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values,
                        lambda gap, value: F.length(gap) + F.length(value))
     ends = F.aggregate(steps, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
-    return F.when(F.size(values) > 0, F.zip_with(
-        values, F.slice(ends, F.lit(2), F.size(values)),
-        lambda value, end: F.struct((end - F.length(value)).alias("start"), value.alias("value"))))
+
+    def place(match: Column, end: Column) -> Column:
+        value = F.regexp_replace(match, lead, "") if lead else match
+        return F.struct((end - F.length(value)).alias("start"), value.alias("value"))
+
+    return F.when(F.size(values) > 0, F.zip_with(values, F.slice(ends, F.lit(2), F.size(values)), place)).otherwise(
+        F.array().cast("array<struct<start:int,value:string>>"))
 
 
 def findings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """A row per document and place of a candidate: key, text_hash, ``start`` (from 0), value and ``before``."""
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), _places(docs[text], CANDIDATE).alias("places"))
+    whole = docs[text]
+    places = F.array_distinct(F.concat(_places(whole, RUN), _places(whole, ISSUED), _places(
+        whole, ASSIGNED, rf"(?i)^(?:{NAMES}){ASSIGNS}[\"']?+")))
+    rows = docs.select(docs[key].alias("key"), whole.alias("text"), places.alias("places"))
     return rows.where(F.size("places") > 0).select("key", F.xxhash64("text").alias("text_hash"), F.explode(
         F.transform("places", lambda p: F.struct(
             p["start"].alias("start"), p["value"].alias("value"),
@@ -64,7 +83,7 @@ def describe(found: DataFrame) -> DataFrame:
         "upper": share("[A-Z]"),
         "path": (value.contains("/") | F.col("before").rlike(r"[./]$")).cast("double"),
         "named": F.col("before").rlike(f"(?i)({NAMES})").cast("double"),
-        "assigned": F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double"),
+        "assigned": F.col("before").rlike(r"[=:]>?\s*[\"']?$").cast("double"),
     })
 
 
@@ -72,12 +91,16 @@ def format_label() -> Column:
     """1 for described findings whose form shows a secret, 0 for clear false alarms, null for the others.
 
     Keys in an issuer's format, and values assigned to a name such as
-    ``password``, are secrets.  Plain numbers and values mostly made of
-    common words are not.
+    ``password``, are secrets.  Values mostly made of common words are not,
+    nor are plain numbers.  An assigned number, and a plain word after a
+    colon, which may be prose, can be either.
     """
-    assigned = F.col("before").rlike(f"(?i)({NAMES})\\s*[=:]\\s*[\"']?$")
-    return F.when(F.col("value").rlike("^[0-9_/+-]+$") | (F.col("covered") > 0.5), 0.0).when(
-        F.col("value").rlike(ISSUED) | assigned, 1.0)
+    value, before = F.col("value"), F.col("before")
+    assigned = before.rlike(f"(?i)({NAMES}){ASSIGNS}[\"']?$")
+    number = value.rlike("^[0-9_/+-]+$")
+    prose = value.rlike(r"^\p{L}\p{Ll}*$") & before.rlike(r":\s*$")
+    return F.when(value.rlike(f"^{ISSUED}$"), 1.0).when((F.col("covered") > 0.5) | (number & ~assigned), 0.0).when(
+        assigned & ~number & ~prose, 1.0)
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
@@ -105,7 +128,8 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, threshold: float =
     """Judges every finding in every whole text.
 
     ``labelled`` holds reviewed findings (value, before, label 1 or 0); without
-    it, the findings of ``docs`` whose form leaves no doubt teach the forest.
+    it, the findings of ``docs`` whose form leaves no doubt teach the forest,
+    which then judges the others.
     Returns a row per document and place: the key, text_hash, ``start``,
     ``value``, the ``probability`` there and ``is_secret``, which holds at all
     places of a value in a document if one of them confirms it.  If there are not
@@ -118,13 +142,21 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, threshold: float =
     if model is None:
         judged = found.withColumn("probability", F.coalesce(format_label(), F.lit(0.0)))
     else:
+        likely = vector_to_array("probability")[1]
         judged = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)).withColumn(
-            "probability", vector_to_array("probability")[1])
+            "probability", F.coalesce(format_label(), likely) if labelled is None else likely)
     likeliest = F.max("probability").over(Window.partitionBy("key", "text_hash", "value"))
     return judged.select(F.col("key").alias(key), "text_hash", "start", "value", "probability",
                          (likeliest >= threshold).alias("is_secret"))
 
 
 def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
-    """The text with each of an array of values masked."""
-    return F.aggregate(secrets, text, lambda t, v: F.replace(t, v, F.lit(mask)))
+    """The text with each of an array of values masked, longer ones first, as they may hold shorter ones."""
+
+    def masked(t: Column, value: Column) -> Column:
+        literal = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), literal, F.lit(r"(?![\p{L}\p{N}])"))
+        return F.when(F.length(value) >= WHOLE_WORD, F.replace(t, value, F.lit(mask))).otherwise(
+            F.regexp_replace(t, alone, F.lit(mask)))
+
+    return F.aggregate(F.array_sort(secrets, lambda a, b: F.length(b) - F.length(a)), text, masked)

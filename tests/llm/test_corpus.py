@@ -294,3 +294,18 @@ def test_a_secret_is_found_at_every_place(spark):
     assert {(r.start, r.value) for r in found if r.doc_id == 1} == want and len(found) == len(want) + 1
     assert all(r.is_secret for r in found if r.value == key)
     assert not any(r.is_secret for r in found if r.value == str(10**15))
+
+
+def test_assigned_and_issued_secrets_of_any_form_are_masked(spark):
+    import corpus_pipeline
+
+    # Made-up credentials and card-like numbers.
+    secrets = {1: ("password=", "hunter2pass", " then"), 2: ("pwd: ", "P@ssw0rd!2024", ", then"),
+               3: ("key ", "AKIA" + "QWERTYUIOPLKJHGF", "."), 4: ('{"password": "', "two words 7", '"}'),
+               5: ("?token=", "a&b9", "&user=me"), 6: ("passwd = '", "x\\E1", "' x\\E12"), 7: ("id-", "ASIA" + "Q" * 16, "")}
+    plain = {20: f"card {10**15} paid", 21: "The password: required, and no token at all", 22: "a" * 50_000}
+    docs = make(spark, [(i, "".join(t), "en", "a") for i, t in secrets.items()] + [(i, t, "en", "a") for i, t in plain.items()])
+    found = {(r.doc_id, r.start, r.value) for r in secretscan.scan(docs).where("is_secret").collect()}
+    assert found == {(i, len(lead), value) for i, (lead, value, _) in secrets.items()}
+    masked = {r.doc_id: r.text for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()}
+    assert masked == {i: f"{lead}[secret]{rest}" for i, (lead, _, rest) in secrets.items()} | plain
