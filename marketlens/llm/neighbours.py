@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import shared_dir
+
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -93,17 +95,21 @@ def _rank(k: int):
     def rank(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(members) or not len(queries):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        members = members.sort_values("vec_id")
         ids = members["vec_id"].to_numpy()
+        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
         vectors = np.stack(members["vector"]).astype(np.float64)
         asked = np.stack(queries["vector"]).astype(np.float64)
         rough = asked @ vectors.T
         out = []
         for query_id, vector, scores in zip(queries["vec_id"], asked, rough):
-            n = min(k + 1, len(ids))  # the query itself may be among them
-            near = np.flatnonzero(scores >= np.partition(scores, -n)[-n] - 1e-9 * (1 + np.abs(scores).max()))
+            top = np.maximum.reduceat(scores, first)  # a key counts once, however many vectors it has
+            n = min(k + 1, len(top))  # the query itself may be among them
+            near = np.flatnonzero(scores >= np.partition(top, -n)[-n] - 1e-9 * (1 + np.abs(scores).max()))
             near = near[ids[near] != query_id]
             exact = (vectors[near] * vector).sum(axis=1)  # one order of additions, so equal vectors tie
-            best = np.lexsort((ids[near], -exact))[:k]
+            order = np.lexsort((ids[near], -exact))
+            best = order[np.sort(np.unique(ids[near][order], return_index=True)[1])[:k]]
             out.append((np.full(len(best), query_id), ids[near][best], exact[best]))
         return pd.DataFrame({c: np.concatenate(x) for c, x in zip(("query_id", "vec_id", "score"), zip(*out))})
 
@@ -132,6 +138,8 @@ def nearest(table: DataFrame, is_query: Column, k: int = 20, trees: int = 4, lea
     """
     rows = table.where(table[key].isNotNull() & usable(table[vector])).select(
         table[key].cast("long").alias("vec_id"), table[vector].alias("vector"), is_query.alias("asks"))
+    shared_dir(table.sparkSession)
+    rows = rows.groupBy("vec_id", "vector").agg(F.max("asks").alias("asks")).checkpoint()  # repeated rows fill no leaf
     total = rows.count()
     drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toArrow()["vector"]
     sample = _vectors(drawn.combine_chunks()) if total else np.zeros((0, 1))

@@ -309,3 +309,20 @@ def test_assigned_and_issued_secrets_of_any_form_are_masked(spark):
     assert found == {(i, len(lead), value) for i, (lead, value, _) in secrets.items()}
     masked = {r.doc_id: r.text for r in corpus_pipeline.mask_secrets(spark, docs, "").collect()}
     assert masked == {i: f"{lead}[secret]{rest}" for i, (lead, _, rest) in secrets.items()} | plain
+
+
+def test_repeated_keys_take_no_places_of_neighbours(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(60, 8))
+    crowd = [(i, (vectors[i] * (1 + n / 100)).tolist()) for i in (0, 1) for n in range(40)]  # other vectors, same key
+    table = [(i, v.tolist()) for i, v in enumerate(vectors) for _ in range(2)] + crowd
+    df = spark.createDataFrame(table, "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(df, F.col("vec_id") < 5, k=20).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for q in range(5):
+        asked = min(v for i, v in table if i == q)
+        best = {}
+        for i, v in table:
+            best[i] = max(best.get(i, -np.inf), float(np.dot(v, asked)))
+        assert found[q] == sorted(set(best) - {q}, key=lambda i: -best[i])[:20]
