@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import shared_dir
+
 RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
 CONTEXT = 40
 
@@ -137,7 +139,8 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, threshold: float =
     shows a secret are confirmed.  Null and empty texts have no findings, and
     repeated rows have the same ones.
     """
-    found = describe(findings(docs, key, text))
+    shared_dir(docs.sparkSession)
+    found = describe(findings(docs, key, text)).checkpoint()  # the texts are searched once, not for each tree level
     model = train(label_by_format(found) if labelled is None else describe(labelled))
     if model is None:
         judged = found.withColumn("probability", F.coalesce(format_label(), F.lit(0.0)))
