@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import jaccard, language, mixing, neighbours, packing, quality, secretscan, sharding, substrings, trainingorder
+from marketlens.llm import (bpe, jaccard, language, mixing, neighbours, packing, phrases, quality, resampling, secretscan,
+                            sharding, substrings, trainingorder)
 
 
 def read(spark: SparkSession, tables_dir: str, table: str = "documents") -> DataFrame:
@@ -82,3 +83,22 @@ def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secretscan.scan(read(spark, tables_dir)).select(
         "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
         "probability", "is_secret")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark's texts, and which five percent are drawn for it."""
+    return resampling.resample(read(spark, tables_dir), read(spark, tables_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read(spark, tables_dir)).withColumnRenamed("group", "lang")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes they decode to."""
+    return bpe.decode(bpe.encode(read(spark, tables_dir))).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
