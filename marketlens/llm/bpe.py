@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from marketlens.llm.tokens import SPLIT
 from marketlens.llm.wordhash import _powers, mix, pieces
@@ -30,7 +30,8 @@ from marketlens.llm.wordhash import _powers, mix, pieces
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
 _SPLIT = regex.compile(SPLIT)
-KEPT_MERGES = 500_000
+KEPT_MERGES = 200_000
+DECODED_ROWS = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -215,12 +216,21 @@ def encode(docs: DataFrame, ranks_path: str | None = None, key: str = "doc_id",
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None, ids: str = "ids") -> DataFrame:
-    """Adds ``decoded``, the bytes that each list of ids stands for; null ids give null."""
+    """Adds ``decoded``, the bytes that each list of ids stands for; null ids give null.
+
+    A column of that name is replaced.
+    """
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     tokens = {i: t for t, i in ranks.items()}
+    kept = encoded.drop("decoded")
 
-    @F.pandas_udf("binary")
-    def join(lists):
-        return lists.map(lambda x: b"".join(map(tokens.__getitem__, x.tolist())), na_action="ignore")
-
-    return encoded.withColumn("decoded", join(F.col(ids)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(low, DECODED_ROWS)
+                texts = [b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else None
+                         for row in part[ids]]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                                                 names=[*part.schema.names, "decoded"])
+
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("decoded", BinaryType())]))
