@@ -2,8 +2,8 @@
 
 Table layout under a job's folder (any Hadoop URI):
 
-* ``raw_log``        accepted live responses, partitioned by Moscow ``day`` and ``input``
-* ``raw_rejects``    rejected responses with a ``reason``
+* ``raw_log``        accepted live responses by Moscow day, see :mod:`marketlens.sources.partlog`
+* ``raw_rejects``    rejected responses with a ``reason``, stored alike
 * ``hourly``         (date_time, currency_pair, rate), partitioned by ``day``
 * ``history``        (date, currency_pair, rate), one unpartitioned table; a merge
                      writes the next version, ``history-v1`` and so on
@@ -27,7 +27,7 @@ from marketlens import schemas
 from marketlens.functions import timefn
 from marketlens.operators import quotes as q
 from marketlens.session import fresh_subdir, new_run_dir
-from marketlens.sources import storage
+from marketlens.sources import partlog, storage
 from marketlens.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
@@ -45,16 +45,6 @@ def _range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- table steps
 
-def _append_input(spark: SparkSession, rows: DataFrame, path: str, input_id: str) -> None:
-    """Appends rows by day and input, unless that input is stored at ``path`` already.
-
-    An append appears as a whole when it is committed, so a stored input is complete.
-    """
-    if not storage.any_path(spark, f"{path}/day=*/input={input_id}"):
-        rows = rows.withColumns({"day": F.col("date_time").cast("date"), "input": F.lit(input_id)})
-        storage.append_partitioned(rows, path, "day", ["date_time"], below=["input"])
-
-
 def fingerprint(rows: DataFrame) -> str:
     """A name for an input that depends on its rows alone, not on their order."""
     total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
@@ -84,15 +74,43 @@ def land_responses(spark: SparkSession, responses: DataFrame, raw_log: str, reje
     accepted = c.where(F.col("reason") == "ok").select("date_time", "raw_response")
     rejected = c.where(F.col("reason") != "ok").select("date_time", "http_status", "raw_response", "reason")
     input_id = input_id or fingerprint(responses)
-    _append_input(spark, accepted, raw_log, input_id)
-    _append_input(spark, rejected, rejects, input_id)
+    partlog.append(accepted, raw_log, input_id)
+    partlog.append(rejected, rejects, input_id)
+
+
+def read_raw_log(spark: SparkSession, raw_log: str) -> DataFrame:
+    """The accepted responses of all inputs that landed completely."""
+    return partlog.read(spark, raw_log, schemas.RAW_LOG).select("date_time", "raw_response")
+
+
+def complete_landing(spark: SparkSession, inputs: dict[str, DataFrame], raw_log: str, rejects: str) -> DataFrame:
+    """Lands every input by its id, and reports what each day had before and has now.
+
+    For use after a run that stopped: inputs that had landed whole gain
+    nothing, and those that had not are landed anew.  Columns: day,
+    rows_before (with what the stopped run left behind) and rows_after.
+    """
+
+    def rows(name: str, unfinished: bool) -> DataFrame:
+        return partlog.read(spark, raw_log, schemas.RAW_LOG, unfinished).groupBy("day").agg(F.count(F.lit(1)).alias(name))
+
+    before = rows("rows_before", unfinished=True)  # counts the files that are there now
+    for input_id, responses in inputs.items():
+        land_responses(spark, responses, raw_log, rejects, input_id=input_id)
+    return rows("rows_after", unfinished=False).join(before, "day", "left").fillna(0).select(
+        "day", "rows_before", "rows_after")
 
 
 def extend_hourly(spark: SparkSession, accepted_rows: DataFrame, hourly: str) -> None:
-    """Appends normalised rows whose hour the stored series lacks; all rows of a new hour go in."""
-    incoming = q.normalize(accepted_rows)
-    existing = storage.read_or_empty(spark, hourly, schemas.HOURLY)
-    fresh = q.new_hours(incoming, existing).withColumn("day", F.col("date_time").cast("date"))
+    """Appends normalised rows whose hour the stored series lacks; all rows of a new hour go in.
+
+    Of the stored series, only the days that the incoming rows name are read.
+    """
+    fresh = q.normalize(accepted_rows).withColumn("day", F.col("date_time").cast("date"))
+    if storage.path_exists(spark, hourly):
+        days = fresh.agg(F.collect_set("day")).scalar()
+        stored = spark.read.schema(schemas.extended(schemas.HOURLY, ("day", T.DateType()))).parquet(hourly)
+        fresh = q.new_hours(fresh, stored.where(F.array_contains(days, F.col("day"))))
     storage.append_partitioned(fresh, hourly, "day", ["currency_pair", "date_time"])
 
 
@@ -193,7 +211,7 @@ def live_quote_landing(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Lands accepted live responses in the raw log and returns the log."""
     out = out_dir or new_run_dir(spark, "live_landing")
     land_responses(spark, _live(spark, tables_dir), f"{out}/raw_log", f"{out}/raw_rejects")
-    return storage.read_or_empty(spark, f"{out}/raw_log", schemas.RAW_LOG).select("date_time", "raw_response")
+    return read_raw_log(spark, f"{out}/raw_log")
 
 
 def live_quote_etl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,12 +25,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def any_path(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a Hadoop path pattern."""
-    fs, p = fs_path(spark, pattern)
-    return bool(fs.globStatus(p))
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` when it does not exist yet."""
     if path_exists(spark, path):
@@ -50,26 +44,16 @@ def table_is_missing_or_empty(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def append_partitioned(df: DataFrame, path: str, day_col: str, sort_cols: list[str],
-                       files_per_day: int = 1, below: Sequence[str] = ()) -> None:
+def append_partitioned(df: DataFrame, path: str, day_col: str, sort_cols: list[str], below: Sequence[str] = (),
+                       spread: Column | None = None) -> None:
     """Appends ``df`` partitioned by ``day_col`` and the columns ``below`` it, each file sorted by ``sort_cols``.
 
-    Days are hash-spread over all shuffle partitions, so many small days are
-    written in parallel, one file each.  ``files_per_day`` > 1 also spreads
-    each day over that many tasks by a hash of the sort keys, for tables
-    whose days are too large for one task.
+    Adaptive execution gathers small days in few tasks, one file each, and
+    deals a day that is too large for one task to several, a file each.  With
+    ``spread``, rows of a day are dealt by that column instead, which is not stored.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(day_col)]
-    if files_per_day > 1:
-        keys.append(F.pmod(F.xxhash64(*sort_cols), F.lit(files_per_day)))
-    (
-        df.repartition(n, *keys)
-        .sortWithinPartitions(day_col, *sort_cols)
-        .write.mode("append")
-        .partitionBy(day_col, *below)
-        .parquet(path)
-    )
+    rows = df.hint("rebalance", day_col) if spread is None else df.repartition(F.col(day_col), spread).drop(spread)
+    rows.sortWithinPartitions(day_col, *sort_cols).write.mode("append").partitionBy(day_col, *below).parquet(path)
 
 
 def write_sorted(df: DataFrame, path: str, sort_cols: list[str], mode: str = "append") -> None:
@@ -93,7 +77,3 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
-
-
-def with_reason(df: DataFrame, reason: str) -> DataFrame:
-    return df.withColumn("reason", F.lit(reason))
