@@ -94,7 +94,10 @@ def complete_landing(spark: SparkSession, inputs: dict[str, DataFrame], raw_log:
     def rows(name: str, unfinished: bool) -> DataFrame:
         return partlog.read(spark, raw_log, schemas.RAW_LOG, unfinished).groupBy("day").agg(F.count(F.lit(1)).alias(name))
 
-    before = rows("rows_before", unfinished=True)  # counts the files that are there now
+    # Stored at once, as one plan can't read a folder as it was and as it is.
+    counted = new_run_dir(spark, "landing_report")
+    rows("rows_before", unfinished=True).write.parquet(counted)
+    before = spark.read.parquet(counted)
     for input_id, responses in inputs.items():
         land_responses(spark, responses, raw_log, rejects, input_id=input_id)
     return rows("rows_after", unfinished=False).join(before, "day", "left").fillna(0).select(
