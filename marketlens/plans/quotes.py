@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from marketlens import schemas
 from marketlens.functions import timefn
 from marketlens.operators import quotes as q
+from marketlens.operators import schedule
 from marketlens.session import fresh_subdir, new_run_dir
 from marketlens.sources import partlog, storage
 from marketlens.sources.tables import read_table
@@ -339,6 +340,12 @@ def daily_average_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.daily_averages(hourly_series(spark, tables_dir))
 
 
+def quote_schedule_replay(spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Daily averages as the scheduled jobs would have frozen them, beside those of all the day's quotes."""
+    return schedule.frozen_averages(q.normalize(q.accepted(_live(spark, tables_dir)), keep_fetch_time=True),
+                                    backfill_history(spark, tables_dir, start), start)
+
+
 def deduplicated_hourly_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One quote per hour and pair: the earliest-fetched one."""
     return q.deduplicated_hourly(q.normalize(q.accepted(_live(spark, tables_dir)), keep_fetch_time=True))
