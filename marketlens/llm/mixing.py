@@ -57,13 +57,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epoch
     null text has size 0, and equal rows are taken alike.  An empty table
     gives an empty result.
 
-    Documents fall into seeded slots within their source, and the fractional
+    Documents fall into seeded slots within their source, by key and text, and the fractional
     repetition takes the first slots up to its share, so no source is ever
     sorted or gathered: a source has at most ``SLOTS`` rows of totals.
     """
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[source].alias("source"),
                        word_count(docs[text]).alias("size"),
-                       F.pmod(F.xxhash64(F.lit(seed), docs[key], F.lit("slot")), F.lit(SLOTS)).alias("slot"))
+                       F.pmod(F.xxhash64(F.lit(seed), docs[key], docs[text]), F.lit(SLOTS)).alias("slot"))
     slots = rows.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"))
     targets = source_targets(slots.groupBy("source").agg(F.sum("slot_size").alias("source_size")),
                              weights, max_epochs)

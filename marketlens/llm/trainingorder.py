@@ -98,8 +98,8 @@ def write_training_order(docs: DataFrame, path: str | None = None, tokenizer: st
     ``path`` must not exist yet; by default a new folder in the session's
     shared one is used.  Rows hold ``slot``, ``tokens`` (``length``
     little-endian unsigned 16-bit ids) and ``spans`` (which ids of which
-    document lie where), in the folder of their ``shard`` of ``stride``
-    slots and in order of slot.  A null or empty text gives ``end_id``
+    document lie where), in order of slot.  Each shard of ``stride`` slots has
+    a folder, below one that tells the stride.  A null or empty text gives ``end_id``
     alone, and repeated rows are written again.  An empty table gives no
     shards.  The vocabulary must have at most 65,536 ids.
     """
@@ -125,13 +125,13 @@ def write_training_order(docs: DataFrame, path: str | None = None, tokenizer: st
     placed = placed.repartitionById(max(1, -(-total // stride)), F.col("shard")).sortWithinPartitions("shard", "slot")
     path = path or f"{work}/shards"
     placed.select("slot", "tokens", "spans", "shard").mapInArrow(
-        _expand, f"slot long, tokens binary, spans {SPANS}, shard int").write.option("compression", "zstd").partitionBy(
-        "shard").parquet(path)
+        _expand, f"slot long, tokens binary, spans {SPANS}, shard int").withColumn("stride", F.lit(stride)).write.option(
+        "compression", "zstd").partitionBy("stride", "shard").parquet(path)
     return path
 
 
-def read_training_order(spark: SparkSession, path: str, from_slot: int = 0, stride: int = 4096) -> DataFrame:
+def read_training_order(spark: SparkSession, path: str, from_slot: int = 0) -> DataFrame:
     """The sequences from a slot on; whole shards before it are not read."""
-    schema = f"slot long, tokens binary, spans {SPANS}, shard int"
+    schema = f"slot long, tokens binary, spans {SPANS}, stride int, shard int"
     return spark.read.schema(schema).parquet(path).where(
-        (F.col("shard") >= from_slot // stride) & (F.col("slot") >= from_slot))
+        (F.col("shard") >= F.floor(F.lit(from_slot) / F.col("stride"))) & (F.col("slot") >= from_slot)).drop("stride")

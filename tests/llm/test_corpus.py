@@ -219,10 +219,17 @@ def test_secrets_are_told_from_numbers(spark, nothing):
     assert secretscan.scan(nothing).count() == 0
 
 
+def test_documents_without_an_id_are_mixed_one_by_one(spark):
+    rows = [(None, f"a{i} b c", "en", s) for s in "abc" for i in range(400)]
+    for source in mixing.mix_sources(make(spark, rows)).groupBy("doc.source").agg(
+            F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(source.taken - source.target) < 0.1 * source.target
+
+
 def test_training_order_round_trip(spark, docs, rows, nothing):
     assert sorted(trainingorder.permute(np.arange(1000), 1000, 4)) == list(range(1000))
     path = trainingorder.write_training_order(docs, length=64, stride=10)
-    sequences = trainingorder.read_training_order(spark, path, stride=10).collect()
+    sequences = trainingorder.read_training_order(spark, path).collect()
     assert sorted(r.slot for r in sequences) == list(range(len(sequences)))
     assert all(r.shard == r.slot // 10 and len(r.tokens) == 128 for r in sequences)
     found = {}
@@ -234,8 +241,9 @@ def test_training_order_round_trip(spark, docs, rows, nothing):
         if i != 5:  # a repeated row is written twice, cut at other places
             ids = np.frombuffer(encoder.encode(text or ""), "<u4").tolist() + [1]
             assert np.frombuffer(b"".join(found[i][k] for k in sorted(found[i])), "<u2").tolist() == ids
-    later = trainingorder.read_training_order(spark, path, from_slot=25, stride=10)
+    later = trainingorder.read_training_order(spark, path, from_slot=25)
     assert later.count() == len(sequences) - 25
+    assert min(r.shard for r in later.select("shard").collect()) == 2
     assert trainingorder.read_training_order(spark, trainingorder.write_training_order(nothing)).count() == 0
 
 
