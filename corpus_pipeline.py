@@ -15,6 +15,11 @@ from marketlens.session import new_run_dir
 LEAST_SCORE = 0.3
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``doc``, so that no column of its own can clash with a helper's name."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without letters and those that no learned language fits.
 
@@ -37,19 +42,19 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
         """Joins skip nulls, so a missing id has a mark of its own."""
         return rows.withColumns({"_none": F.col(key).isNull(), "_id": F.coalesce(key, F.lit(0))})
 
-    rows = marked(docs, "doc_id").withColumn("_text", F.xxhash64("text"))
+    rows = marked(whole_rows(docs), "doc.doc_id").withColumn("_text", F.xxhash64("doc.text"))
     return rows.join(marked(first, "_id").drop("class_id"), ["_none", "_id", "_text"]).dropDuplicates(
-        ["_none", "_id", "_text"]).select(*docs.columns)
+        ["_none", "_id", "_text"]).select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Masks confirmed secrets in the texts; every document stays."""
     secrets = secretscan.scan(docs).where("is_secret").groupBy("text_hash").agg(
         F.collect_set("value").alias("_secrets")).withColumnRenamed("text_hash", "_text")
-    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(
-        secretscan.redact(F.col("text"), F.coalesce("_secrets", F.array().cast("array<string>"))))
-    return docs.withColumn("_text", F.xxhash64("text")).join(secrets, "_text", "left").withColumn("text", text).select(
-        *docs.columns)
+    text = F.when(F.col("_secrets").isNull(), F.col("doc.text")).otherwise(
+        secretscan.redact(F.col("doc.text"), F.coalesce("_secrets", F.array().cast("array<string>"))))
+    return whole_rows(docs).withColumn("_text", F.xxhash64("doc.text")).join(secrets, "_text", "left").select(
+        F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -334,3 +334,15 @@ def test_repeated_keys_take_no_places_of_neighbours(spark):
         for i, v in table:
             best[i] = max(best.get(i, -np.inf), float(np.dot(v, asked)))
         assert found[q] == sorted(set(best) - {q}, key=lambda i: -best[i])[:20]
+
+
+def test_stages_leave_columns_with_helper_names_alone(spark):
+    # Made-up documents and a made-up credential.
+    import corpus_pipeline
+
+    rows = [(1, "token = ghp_" + "a1B2" * 9, "mine", True, "text", "secret", "doc"), (None, "other words", "b", None, "", "", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _none boolean, _text string, _secrets string, doc string")
+    for stage in (corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.mask_secrets):
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        assert {(r.doc_id, *r[2:]) for r in got.collect()} == {(r[0], *r[2:]) for r in rows}
