@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import quotes, surveillance
+from marketlens.plans import quotes, review, surveillance
 from tests.helpers import data_root
 
 BATCH = [
@@ -25,6 +25,7 @@ BATCH = [
     (quotes, "live_quotes_with_nulls"), (quotes, "hourly_quotes_all_pairs"), (quotes, "timeframe_daily_rates"),
     (quotes, "unseen_hour_quotes"), (quotes, "pending_rollup_days"), (quotes, "history_state"),
     (quotes, "daily_average_rates"), (quotes, "deduplicated_hourly_quotes"), (quotes, "hourly_quote_gaps"),
+    (quotes, "quote_schedule_replay"), (review, "mirrored_account_pairs"), (review, "trade_mark_candidates"),
     (quotes, "history_gaps"), (quotes, "quote_fetch_lag"), (quotes, "backfill_vs_rollup_diff"),
 ]
 
