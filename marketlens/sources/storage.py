@@ -48,12 +48,18 @@ def append_partitioned(df: DataFrame, path: str, day_col: str, sort_cols: list[s
                        spread: Column | None = None) -> None:
     """Appends ``df`` partitioned by ``day_col`` and the columns ``below`` it, each file sorted by ``sort_cols``.
 
-    Adaptive execution gathers small days in few tasks, one file each, and
-    deals a day that is too large for one task to several, a file each.  With
+    Small days are dealt over all shuffle partitions, one file each, and
+    adaptive execution splits a day that is too large for one task.  With
     ``spread``, rows of a day are dealt by that column instead, which is not stored.
     """
     rows = df.hint("rebalance", day_col) if spread is None else df.repartition(F.col(day_col), spread).drop(spread)
-    rows.sortWithinPartitions(day_col, *sort_cols).write.mode("append").partitionBy(day_col, *below).parquet(path)
+    conf, gather = df.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.enabled"
+    before = conf.get(gather)
+    conf.set(gather, "false")  # else one task would write the files of many small days, one after another
+    try:
+        rows.sortWithinPartitions(day_col, *sort_cols).write.mode("append").partitionBy(day_col, *below).parquet(path)
+    finally:
+        conf.set(gather, before)
 
 
 def write_sorted(df: DataFrame, path: str, sort_cols: list[str], mode: str = "append") -> None:
