@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.membership import mark_listed
 from marketlens.llm.parcels import by_bucket, pack, unpack
 from marketlens.llm.wordhash import mix, pieces, runs, whole, words
 from marketlens.operators.graph import connected_components
@@ -123,7 +124,10 @@ def _signatures(sets: Shingles, percent: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _parcels(k: int, percent: int, buckets: int):
-    """Signatures by bucket, each distinct set of a batch once."""
+    """Signatures by bucket, each distinct set of a batch once.
+
+    Within its bucket, a signature keeps 39 bits; with 31, most meetings would be chance.
+    """
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,17 +143,19 @@ def _parcels(k: int, percent: int, buckets: int):
                     at = at[np.argsort(row[at], kind="stable")]
                     node, n = np.unique(row[at], return_counts=True)
                     out.append((bucket, ((signature[at].astype(np.uint32) & ~np.uint32(1)) | own[at]).tobytes(),
+                                (signature[at] >> _U(32)).astype(np.uint8).tobytes(),
                                 keys[node].tobytes(), n.astype(np.uint32).tobytes()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 4, [pa.int32()] + [pa.binary()] * 3)],
-                    names=["bucket", "codes", "nodes", "n"])
+                    [pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 5, [pa.int32()] + [pa.binary()] * 4)],
+                    names=["bucket", "codes", "more", "nodes", "n"])
 
     return make
 
 
 def _meetings(group: pd.DataFrame) -> pd.DataFrame:
     """(meeting, node) for the sets that share a signature, each distinct company once."""
-    code = np.concatenate([np.frombuffer(c, np.uint32) for c in group["codes"]])
+    code = np.concatenate([np.frombuffer(c, np.uint32) for c in group["codes"]]).astype(np.int64)
+    code |= np.concatenate([np.frombuffer(c, np.uint8) for c in group["more"]]).astype(np.int64) << 32
     node = np.concatenate([np.repeat(np.frombuffer(k, np.int64), np.frombuffer(n, np.uint32))
                            for k, n in zip(group["nodes"], group["n"])])
     by = np.lexsort((node, code >> 1))
@@ -285,8 +291,7 @@ def similar_groups(meetings: DataFrame, tokens: DataFrame, percent: int, parts:
             F.pmod("meeting", F.lit(parts)).alias("part")).applyInPandas(compare, "a long, b long").distinct()
 
     compared = met(meetings, _near_leaders(percent)).checkpoint()
-    links = similar_pairs(compared, tokens, percent).checkpoint()
-    groups = connected_components(links, "a", "b")
+    groups = connected_components(similar_pairs(compared, tokens, percent), "a", "b")
 
     # First each set meets the likeliest member of every other group, then whatever could still be similar.
     for best_only in (True, False):
@@ -324,18 +329,18 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     rows = docs.select(docs[key].cast("long").alias("key"), F.xxhash64(docs[text]).alias("text_hash"),
                        docs[text].alias("text"))
     meetings = rows.select("text").mapInArrow(
-        _parcels(shingle_words, percent, buckets), "bucket int, codes binary, nodes binary, n binary").groupBy(
+        _parcels(shingle_words, percent, buckets), "bucket int, codes binary, more binary, nodes binary, n binary").groupBy(
         "bucket").applyInPandas(_meetings, "meeting long, node long").distinct().checkpoint()
     keyed = rows.mapInArrow(_describe(shingle_words), "key long, text_hash long, n_shingles long, node long").checkpoint()
 
-    # One document stands for each set that met another.  The list is written, so that Spark knows its size and
-    # sends it to the texts if it is small.
+    # One document stands for each set that met another; the other texts stay where they are.
     last = F.lit((1 << 63) - 1)
     keyed.join(meetings.select("node").distinct(), "node").groupBy("node").agg(
         F.min(F.struct(F.coalesce("key", last).alias("id"), "text_hash")).alias("one")).select("one.*").write.parquet(
         f"{run_dir}/chosen")
     one = spark.read.parquet(f"{run_dir}/chosen")
-    texts = rows.withColumn("id", F.coalesce("key", last)).join(one, ["id", "text_hash"]).select("text")
+    texts = mark_listed(rows.withColumn("id", F.coalesce("key", last)), one, ["id", "text_hash"]).where(
+        "may_be_listed").join(one, ["id", "text_hash"]).select("text")
     # Buckets keep the token sets in place, so that only the pairs move in the joins below.
     table = f"near_copies_{uuid.uuid4().hex}"
     partitions = min(MOST_BUCKETS, max(4 * buckets, int(spark.conf.get("spark.sql.shuffle.partitions"))))

@@ -111,7 +111,7 @@ def sparse_rows(labelled: DataFrame) -> list:
             yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(found, pa.binary()),
                                               pa.array(share, pa.binary())], names=["lang", "draw", "found", "share"])
 
-    rows = labelled.mapInArrow(extract, "lang string, draw double, found binary, share binary").collect()
+    rows = labelled.mapInArrow(extract, "lang string, draw double, found binary, share binary").toArrow().to_pylist()
     return sorted(rows, key=lambda r: (r["draw"], r["lang"], r["found"]))
 
 
