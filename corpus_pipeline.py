@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import jaccard, language, mixing, packing, secretscan
+from marketlens.llm.membership import mark_listed
 from marketlens.session import new_run_dir
 
 LEAST_SCORE = 0.3
@@ -33,28 +34,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each class of near copies: that with the smallest id, or any if none has an id."""
-    first = jaccard.near_copies(docs).where(
-        F.col("component_id").isNull() | (F.col("doc_id") == F.col("component_id"))).groupBy("class_id").agg(
-        F.min("component_id").alias("_id"), F.min("text_hash").alias("_text"))
+    """Keeps one document of each class of near copies: that with the smallest id, or any if none has an id.
 
-    def marked(rows: DataFrame, key: str) -> DataFrame:
-        """Joins skip nulls, so a missing id has a mark of its own."""
-        return rows.withColumns({"_none": F.col(key).isNull(), "_id": F.coalesce(key, F.lit(0))})
-
-    rows = marked(whole_rows(docs), "doc.doc_id").withColumn("_text", F.xxhash64("doc.text"))
-    return rows.join(marked(first, "_id").drop("class_id"), ["_none", "_id", "_text"]).dropDuplicates(
-        ["_none", "_id", "_text"]).select("doc.*")
+    Only documents that share a class with another row are looked up; the others stay where they are.
+    """
+    key = ["_none", "_id", "_text"]  # joins skip nulls, so a missing id has a mark of its own
+    folder = new_run_dir(spark, "copy-classes")
+    jaccard.near_copies(docs).select(
+        F.col("doc_id").isNull().alias("_none"), F.coalesce("doc_id", F.lit(0)).alias("_id"),
+        F.col("text_hash").alias("_text"), "class_id").write.parquet(folder)
+    found = spark.read.parquet(folder)
+    shared = found.groupBy("class_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*key)).alias("first")).where("n > 1")
+    members = found.join(shared, "class_id").select(*key, (F.struct(*key) == F.col("first")).alias("stays")).distinct()
+    rows = mark_listed(whole_rows(docs).withColumns({
+        "_none": F.col("doc.doc_id").isNull(), "_id": F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(0)),
+        "_text": F.xxhash64("doc.text")}), members, key)
+    chosen = rows.where("may_be_listed").join(members, key, "left").where(F.coalesce("stays", F.lit(True)))
+    return rows.where("not may_be_listed").select("doc").union(chosen.dropDuplicates(key).select("doc")).select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Masks confirmed secrets in the texts; every document stays."""
-    secrets = secretscan.scan(docs).where("is_secret").groupBy("text_hash").agg(
-        F.collect_set("value").alias("_secrets")).withColumnRenamed("text_hash", "_text")
+    secrets = secretscan.scan(docs).where("is_secret").groupBy(F.col("text_hash").alias("_text")).agg(
+        F.collect_set("value").alias("_secrets")).checkpoint()
+    rows = mark_listed(whole_rows(docs).withColumn("_text", F.xxhash64("doc.text")), secrets, ["_text"])
     text = F.when(F.col("_secrets").isNull(), F.col("doc.text")).otherwise(
         secretscan.redact(F.col("doc.text"), F.coalesce("_secrets", F.array().cast("array<string>"))))
-    return whole_rows(docs).withColumn("_text", F.xxhash64("doc.text")).join(secrets, "_text", "left").select(
-        F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    masked = rows.where("may_be_listed").join(secrets, "_text", "left").select(
+        F.col("doc").withField("text", text).alias("doc"))
+    return rows.where("not may_be_listed").select("doc").union(masked).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
