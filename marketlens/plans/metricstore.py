@@ -2,7 +2,7 @@
 
 Each export becomes one intake, a numbered folder below the store:
 
-* ``mt4_trades`` and ``mt5_deals``: the rows that are new or have changed
+* ``mt4_trades`` and ``mt5_deals``: the rows that are new or have changed, with the login they had before
 * ``metrics``: the metrics of the accounts these rows touch, written last
 
 The newest intake of a ticket, deal or account counts.  Account metrics
@@ -43,13 +43,34 @@ def intakes(spark: SparkSession, store: str) -> tuple[list[int], int]:
 
 def _newest(spark: SparkSession, store: str, done: list[int], table: str, schema: T.StructType,
             keys: list[str]) -> DataFrame:
-    """The latest version of each row of a stored table."""
+    """The latest version of each row of a stored table.
+
+    The keys stay those that the rows are grouped by, so later steps can use that grouping.
+    """
     parts = [spark.read.schema(schema).parquet(f"{store}/intake={n}/{table}").withColumn("intake", F.lit(n)) for n in done]
     if not parts:
         return spark.createDataFrame([], schema)
-    rows = reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(
-        F.max_by(F.struct(*schema.fieldNames()), "intake").alias("row"))
-    return rows.select("row.*")
+    rest = [c for c in schema.fieldNames() if c not in keys]
+    rows = reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(F.max_by(F.struct(*rest), "intake").alias("row"))
+    return rows.select(*[c if c in keys else F.col(f"row.{c}") for c in schema.fieldNames()])
+
+
+def _changed(spark: SparkSession, store: str, done: list[int], table: str, export: DataFrame) -> DataFrame:
+    """Rows of an export that the store lacks or has otherwise; ``before`` holds the stored row's login, if any.
+
+    Stored and exported rows meet in one grouping by key.
+    """
+    schema, key = schemas.ALL_TABLES[table], TABLES[table][1]
+    rest = [c for c in schema.fieldNames() if c != key]
+    parts = [spark.read.schema(schema).parquet(f"{store}/intake={n}/{table}").withColumn("stored", F.lit(n)) for n in done]
+    rows = reduce(DataFrame.unionByName, parts, export.select(*schema.fieldNames()).withColumn("stored", F.lit(None).cast("int")))
+    old, new = F.col("old"), F.col("new")
+    return rows.groupBy(key).agg(
+        F.max_by(F.struct(*rest), "stored").alias("old"),
+        F.max(F.when(F.col("stored").isNull(), F.struct(*rest))).alias("new"),
+    ).where(new.isNotNull() & ~new.eqNullSafe(old)).select(
+        *[c if c == key else F.col(f"new.{c}") for c in schema.fieldNames()],
+        F.when(old.isNotNull(), F.struct("old.login")).alias("before"))
 
 
 def stored_trades(spark: SparkSession, store: str, table: str, done: list[int] | None = None) -> DataFrame:
@@ -76,11 +97,11 @@ def take_in(spark: SparkSession, store: str, mt4_trades: DataFrame, mt4_marks: D
     done, n = intakes(spark, store)
     here, touched = f"{store}/intake={n}", []
     exports = {"mt4_trades": mt4_trades, "mt5_deals": mt5_deals}
-    for table, (platform, key) in TABLES.items():
-        before = stored_trades(spark, store, table, done)
-        exports[table].select(*before.columns).subtract(before).write.parquet(f"{here}/{table}")
-        new = spark.read.schema(before.schema).parquet(f"{here}/{table}")
-        both = new.select("login").unionByName(before.join(new.select(key), key, "left_semi").select("login"))
+    for table, (platform, _) in TABLES.items():
+        changed = _changed(spark, store, done, table, exports[table])
+        changed.write.parquet(f"{here}/{table}")
+        new = spark.read.schema(changed.schema).parquet(f"{here}/{table}")
+        both = new.select("login").unionByName(new.where(F.col("before").isNotNull()).select("before.login"))
         touched.append(both.distinct().select(F.lit(platform).alias("platform"), "login"))
     touched[0].unionByName(touched[1]).write.parquet(f"{here}/accounts")
     accounts = spark.read.parquet(f"{here}/accounts")

@@ -53,3 +53,15 @@ def test_an_intake_that_stopped_is_not_read(spark, tmp_path):
     assert metricstore.take_in(spark, store, **rows).count() == 1
     assert not storage.path_exists(spark, f"{store}/intake=0/metrics")
     assert metricstore.stored_trades(spark, store, "mt4_trades").count() == 1
+
+
+def test_stored_trades_are_dealt_out_once(spark, tmp_path):
+    """Finding changed rows and removing repeats both work on the grouping by ticket."""
+    store = str(tmp_path / "store")
+    rows = export(spark, [(1, 10, at(0), at(5), "A", 0)], [])
+    for _ in range(2):
+        metricstore.take_in(spark, store, **rows)
+    done = metricstore.intakes(spark, store)[0]
+    for df in (metricstore.stored_trades(spark, store, "mt4_trades").distinct(),
+               metricstore._changed(spark, store, done, "mt4_trades", rows["mt4_trades"])):
+        assert df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
