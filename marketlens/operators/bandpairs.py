@@ -14,7 +14,8 @@ joins on the account alone.
   the bin edges.  A row's partners are the difference of two running counts,
   up to the end of its band and up to just before it, so a busy bin costs
   no more per row than a quiet one.  Partner counts per row use inclusion-exclusion over the
-  rules that forbid a pair (same side, same position).
+  rules that forbid a pair (same side, same position).  Rows without another side near
+  them are dropped early, so most rows are sorted once.
 
 Band edges are inclusive and exact to the microsecond.
 
@@ -79,6 +80,26 @@ def _in_band(counted: Column, *keys: str, band_us: int) -> Column:
     return upto - F.count(counted).over(order.rangeBetween(Window.unboundedPreceding, -band_us - 1))
 
 
+def with_partners(rows: DataFrame, position: str, *keys: str, band_us: int) -> DataFrame:
+    """Rows with another side in their band, and in ``_partners`` how many of these belong to other positions.
+
+    A bin with a single action has no partners.  Two rows of different
+    actions in one band are in each other's, so dropping rows without such a
+    neighbour leaves the counts within positions right.
+    """
+    whole_bin = Window.partitionBy("login", "symbol", "_bin", *keys).orderBy("_t").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    mixed = rows.withColumn("_mixed", F.min("action").over(whole_bin) != F.max("action").over(whole_bin)).where(
+        "_mixed").drop("_mixed")
+
+    def in_band(*same: str) -> Column:
+        return _in_band(F.lit(1), *keys, *same, band_us=band_us)
+
+    near = mixed.withColumn("_others", in_band() - in_band("action")).where(F.col("_others") > 0)
+    own = in_band(position) - in_band("action", position)
+    return near.withColumn("_partners", F.col("_others") - own).drop("_others")
+
+
 def mt4_pair_counts(valid_trades: DataFrame, band_seconds: int = BAND_SECONDS,
                     bin_seconds: int = COUNT_BIN_SECONDS) -> DataFrame:
     """Per login, the number of (buy, sell) trade pairs opened at most ``band`` apart.
@@ -109,8 +130,7 @@ def mt5_pair_counts(opens: DataFrame, band_seconds: int = BAND_SECONDS,
                     bin_seconds: int = COUNT_BIN_SECONDS) -> DataFrame:
     """Per login, the number of opening-deal pairs with different positions and actions within the band.
 
-    Partners of a row = all rows in band - same action - same position
-    + same action and position; the per-login sum counts each pair twice.
+    The per-login sum of partners counts each pair twice.
     """
     band_us, bin_us = band_seconds * _US, bin_seconds * _US
     x = _with_micros(
@@ -121,13 +141,8 @@ def mt5_pair_counts(opens: DataFrame, band_seconds: int = BAND_SECONDS,
         "time",
     ).drop("time")
     rows = _anchors_and_halo(x, bin_us, band_us)
-
-    def in_band(*keys: str) -> Column:
-        return _in_band(F.lit(1), *keys, band_us=band_us)
-
-    partners = in_band() - in_band("action") - in_band("positionid") + in_band("action", "positionid")
     return (
-        rows.withColumn("_partners", partners)
+        with_partners(rows, "positionid", band_us=band_us)
         .where(F.col("_anchor"))
         .groupBy("login")
         .agg((F.sum("_partners") / 2).cast("bigint").alias("paired_deals_30_sec"))

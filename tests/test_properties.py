@@ -251,3 +251,12 @@ def test_per_cell_counter_matches_single_cells():
     for c in range(12):
         m = cell == c
         assert got[c] == band_pairs_from_anchors(t[m], deal[m], action[m], pos[m], anchor[m], 30_000_000)
+
+
+def test_rows_without_another_side_are_dropped_early(spark):
+    """Made-up trades: ten thousand buys a minute apart, and one buy and two sells of three positions close together."""
+    quiet = [(1, "A", 0, i, i * 60, i // 5, True) for i in range(10_000)]
+    busy = [(2, "A", 0, 1, 10, 0, True), (2, "A", 1, 2, 20, 0, True), (2, "A", 1, 1, 30, 0, True), (2, "A", 0, 3, 299, 0, True)]
+    rows = spark.createDataFrame(quiet + busy, "login int, symbol string, action int, pos long, _t long, _bin long, _anchor boolean")
+    got = {(r.login, r["_t"], r["_partners"]) for r in bandpairs.with_partners(rows, "pos", band_us=30).collect()}
+    assert got == {(2, 10, 1), (2, 20, 1), (2, 30, 0)}
