@@ -12,7 +12,8 @@ joined: with ``N1 * N2 <= T`` no pair can qualify, so "heavy" accounts
 (``N >= floor(sqrt(T)) + 1``) are joined with heavy accounts and with the
 light accounts whose total is large enough for that heavy account, through
 an equi-join on a tier column.  Nothing is compared within a slot that
-could not qualify.
+could not qualify, and slots without a heavy account are dropped before
+their trades are counted by action.
 """
 
 from __future__ import annotations
@@ -25,15 +26,18 @@ from pyspark.sql import functions as F
 MATCH_THRESHOLD = 10
 
 
+def _matchable(open_trades: DataFrame) -> DataFrame:
+    return open_trades.where(
+        F.col("time_bucket").isNotNull() & F.col("symbol").isNotNull() & F.col("action").isNotNull()
+        & F.col("login").isNotNull())
+
+
 def slot_profiles(open_trades: DataFrame, account: Column) -> DataFrame:
     """Per (time_bucket, symbol, account): total open trades and a map action -> count.
 
     Rows without slot, symbol, action or account take no part in matches.
     """
-    x = open_trades.where(
-        F.col("time_bucket").isNotNull() & F.col("symbol").isNotNull() & F.col("action").isNotNull()
-        & F.col("login").isNotNull()
-    ).withColumn("_acct", account)
+    x = _matchable(open_trades).withColumn("_acct", account)
     per_action = x.groupBy("time_bucket", "symbol", "_acct", "action").agg(F.count(F.lit(1)).alias("_n"))
     return per_action.groupBy("time_bucket", "symbol", "_acct").agg(
         F.sum("_n").cast("bigint").alias("_total"),
@@ -46,6 +50,20 @@ def heavy_minimum(threshold: int) -> int:
     return math.isqrt(threshold) + 1
 
 
+def in_busy_slots(open_trades: DataFrame, account: Column, threshold: int) -> DataFrame:
+    """Open trades of the slots and symbols in which some account is heavy.
+
+    Slots and accounts are told apart by hashes, which keeps this first count
+    small; a shared hash only lets a slot more through.  Trades are dealt out
+    before they are counted, so that no task holds these counts beside the
+    tables that removed repeated trades.
+    """
+    x = _matchable(open_trades).withColumn("_slot", F.xxhash64("time_bucket", "symbol"))
+    busy = x.select("_slot", F.xxhash64(account).alias("_who")).repartition("_slot", "_who").groupBy("_slot", "_who").agg(
+        F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= heavy_minimum(threshold)).select("_slot")
+    return x.join(busy, "_slot", "left_semi").drop("_slot")
+
+
 def qualifying_groups(open_trades: DataFrame, account: Column, threshold: int = MATCH_THRESHOLD) -> DataFrame:
     """(_acct1, _acct2, time_bucket, symbol, pair_count) for groups with more than ``threshold`` matches.
 
@@ -53,7 +71,7 @@ def qualifying_groups(open_trades: DataFrame, account: Column, threshold: int =
     struct of platform and login); ``_acct1 < _acct2``.
     """
     k0 = heavy_minimum(threshold)
-    prof = slot_profiles(open_trades, account)
+    prof = slot_profiles(in_busy_slots(open_trades, account, threshold), account)
     # A heavy account with total N needs a partner total of at least floor(T / N) + 1.
     need = F.floor(F.lit(threshold) / F.col("_total")).cast("int") + 1
     probe = (

@@ -260,3 +260,14 @@ def test_rows_without_another_side_are_dropped_early(spark):
     rows = spark.createDataFrame(quiet + busy, "login int, symbol string, action int, pos long, _t long, _bin long, _anchor boolean")
     got = {(r.login, r["_t"], r["_partners"]) for r in bandpairs.with_partners(rows, "pos", band_us=30).collect()}
     assert got == {(2, 10, 1), (2, 20, 1), (2, 30, 0)}
+
+
+def test_slots_without_a_heavy_account_are_not_counted(spark):
+    """Made-up trades: four of one account make a slot worth counting; three of one and many single ones don't."""
+    slot = dt.datetime(2024, 1, 1)
+    busy = [(1, slot, "A", 0)] * 4 + [(2, slot, "A", 1)] * 3
+    quiet = [(1, slot, "B", 0)] * 3 + [(i, slot, "B", 1) for i in range(2, 50)] + [(1, None, "A", 0)] * 9
+    rows = spark.createDataFrame(busy + quiet, "login int, time_bucket timestamp_ntz, symbol string, action int")
+    kept = crossaccount.in_busy_slots(rows, F.col("login"), 10).collect()
+    assert Counter(map(tuple, kept)) == Counter(busy)
+    assert [r.pair_count for r in crossaccount.qualifying_groups(rows, F.col("login")).collect()] == [12]
