@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import timefn
 from marketlens.operators import bandpairs, crossaccount
 from marketlens.operators import trades as tr
+from marketlens.session import new_run_dir
 
 RULES = ("short", "opposite", "coordinated")
 
@@ -22,20 +23,14 @@ def with_opposite_partner(open_trades: DataFrame, band_seconds: int = bandpairs.
                           bin_seconds: int = bandpairs.COUNT_BIN_SECONDS) -> DataFrame:
     """Open trades with another one of their account, platform and symbol on another side within the band.
 
-    Partners are all trades in the band, less those of the same action and
-    those of the same position, plus those of both.  Columns: platform, trade_id.
+    Columns: platform, trade_id.
     """
     keys = ["platform", "login", "symbol", "trade_id", "action"]
     rows = open_trades.select(*keys, timefn.epoch_micros(F.col("open_time")).alias("_t")).dropna()
     band = band_seconds * timefn.MICROS_PER_SECOND
     near = bandpairs._anchors_and_halo(rows, bin_seconds * timefn.MICROS_PER_SECOND, band)
-
-    def in_band(*same: str):
-        return bandpairs._in_band(F.lit(1), "platform", *same, band_us=band)
-
-    partners = in_band() - in_band("action") - in_band("trade_id") + in_band("action", "trade_id")
-    return near.withColumn("partners", partners).where(F.col("_anchor") & (F.col("partners") > 0)).select(
-        "platform", "trade_id")
+    return bandpairs.with_partners(near, "trade_id", "platform", band_us=band).where(
+        F.col("_anchor") & (F.col("_partners") > 0)).select("platform", "trade_id")
 
 
 def coordinated_trades(open_trades: DataFrame, threshold: int = crossaccount.MATCH_THRESHOLD) -> DataFrame:
@@ -60,8 +55,13 @@ def mark_candidates(mt4_trades: DataFrame, mt4_marks: DataFrame, mt5_deals: Data
     """Every trade without a flagging mark that meets a rule: platform, trade_id and a flag for each of ``RULES``.
 
     An MT5 trade is a position; deals without one (null or 0) can be partners but are not listed.
+    The open trades are stored first, as the pair rules read them several times.
     """
+    spark = mt4_trades.sparkSession
+    stored = f"{new_run_dir(spark, 'mark_candidates')}/open_trades"
     opened = tr.open_trades(mt4_trades, mt4_marks, mt5_deals, mt5_marks)
+    opened.write.parquet(stored)
+    opened = spark.read.schema(opened.schema).parquet(stored)
     short = tr.mt4_short_trades(mt4_trades, mt4_marks).select(
         F.lit(tr.PLATFORM_MT4).alias("platform"), F.col("ticket").alias("trade_id")).unionByName(
         tr.mt5_short_positions(mt5_deals, mt5_marks).select(

@@ -124,3 +124,10 @@ def test_marking_every_candidate_leaves_none(spark):
         new = found.where(F.col("platform") == platform).select(F.col("trade_id").alias(key), F.lit("1").alias("type"))
         t[table] = t[table].join(new, key, "left_anti").unionByName(new)
     assert candidates.mark_candidates(**t).count() == 0
+
+
+def test_open_trades_are_worked_out_once(spark):
+    """The deals are read for the short positions only; the pair rules read the stored open trades."""
+    found = review.trade_mark_candidates(spark, f"{data_root()}/sf0.001")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [deal#") == 1
