@@ -179,17 +179,18 @@ def _emit_crossings(threshold: int):
         pdf = pdf[~pdf["uid"].isin(set(old["uid"].tolist()))][list(_SLOT_COLS)].astype(_SLOT_DTYPES)
         if pdf.empty:
             return
-        old_cells = {k: g for k, g in old.groupby(["symbol", "_slot"], sort=False)}
+        both = pd.concat([old, pdf], ignore_index=True).astype(_SLOT_DTYPES)
+        # Only cells with a heavy account and new trades can have a pair that crosses now.
+        cell = both.groupby(["symbol", "_slot"], sort=False).ngroup().to_numpy()
+        is_new = np.arange(len(both)) >= len(old)
+        busy = both.groupby([cell, "login"], sort=False)["_slot"].transform("size").to_numpy() >= heavy
+        open_cells = np.isin(cell, np.intersect1d(cell[busy], cell[is_new]))
         crossed = set()
-        for k, new in pdf.groupby(["symbol", "_slot"], sort=False):
-            prev = old_cells.get(k)
-            ol = prev["login"].to_numpy(np.int64) if prev is not None else np.zeros(0, np.int64)
-            oa = prev["action"].to_numpy(np.int64) if prev is not None else np.zeros(0, np.int64)
-            before = opposite_counts(ol, oa, threshold, heavy)
-            after = opposite_counts(np.concatenate([ol, new["login"].to_numpy(np.int64)]),
-                                    np.concatenate([oa, new["action"].to_numpy(np.int64)]), threshold, heavy)
+        for _, g in both[["login", "action"]].assign(new=is_new)[open_cells].groupby(cell[open_cells], sort=False):
+            logins, actions, was = g["login"].to_numpy(), g["action"].to_numpy(), ~g["new"].to_numpy()
+            before = opposite_counts(logins[was], actions[was], threshold, heavy)
+            after = opposite_counts(logins, actions, threshold, heavy)
             crossed |= {p for p, n in after.items() if n > threshold and before.get(p, 0) <= threshold}
-        both = pd.concat([old, pdf], ignore_index=True).astype(_SLOT_DTYPES)
         state.update(tuple(both[c].tolist() for c in _SLOT_COLS))
         if crossed:
             yield pd.DataFrame(sorted(crossed), columns=["login1", "login2"])

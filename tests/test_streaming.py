@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +125,25 @@ def test_hourly_stream_first_batch_wins(spark):
 def test_hourly_stream_single_batch_is_whole_series(spark, odd_dir):
     got = spark_rows(landing.hourly_quote_stream(spark, odd_dir))
     assert_same_rows(got, spark_rows(quotes.hourly_series(spark, odd_dir)))
+
+
+def test_only_slots_with_a_heavy_account_are_compared(monkeypatch):
+    """Made-up trades in two batches: the second one completes a slot, all others hold one trade."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    compared = []
+    whole = trades.opposite_counts
+    monkeypatch.setattr(trades, "opposite_counts", lambda *a: compared.append(len(a[0])) or whole(*a))
+    single = [(f"s{i}", i, i % 2, 30 * i, "A") for i in range(1, 500)]
+    first = [(f"a{i}", 1, 0, 0, "A") for i in range(3)] + [(f"b{i}", 2, 1, 0, "A") for i in range(3)]
+    state, fn = State(), trades._emit_crossings(10)
+    columns = list(trades._SLOT_COLS)
+    assert list(fn((0, 0), iter([pd.DataFrame(single + first, columns=columns)]), state)) == []
+    assert compared == []
+    out = list(fn((0, 0), iter([pd.DataFrame([("a3", 1, 0, 0, "A"), first[0]], columns=columns)]), state))
+    assert [tuple(r) for df in out for r in df.itertuples(index=False)] == [(1, 2)]
+    assert compared == [6, 7]
