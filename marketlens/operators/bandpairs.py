@@ -26,6 +26,8 @@ later bins through one row per (account, symbol, bin).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ BAND_SECONDS = 30
 # Coarse bin width for counting.  Wider bins copy fewer halo rows
 # (about 2 * band / bin of them) but make window partitions longer.
 COUNT_BIN_SECONDS = 300
+# Each task sorts its rows several times, so it gets about this many however large the table is.
+ROWS_PER_TASK = 1_000_000
 
 _US = timefn.MICROS_PER_SECOND
 
@@ -73,6 +77,18 @@ def _anchors_and_halo(df: DataFrame, bin_us: int, band_us: int, halo_filter: Col
         *df.columns, F.col("_r.bin").alias("_bin"), F.col("_r.anchor").alias("_anchor"))
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks should share the rows of stored tables; Parquet files know their row counts."""
+    return math.ceil(sum(table.count() for table in tables) / ROWS_PER_TASK)
+
+
+def _spread(rows: DataFrame, tasks: int) -> DataFrame:
+    """Deals whole bins over ``tasks`` tasks if the session's shuffle partitions are fewer."""
+    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows
+    return rows.repartition(tasks, "login", "symbol", "_bin")
+
+
 def _in_band(counted: Column, *keys: str, band_us: int) -> Column:
     """Non-null values of ``counted`` in each row's band, among the rows with its ``keys``."""
     order = Window.partitionBy("login", "symbol", "_bin", *keys).orderBy("_t")
@@ -101,11 +117,12 @@ def with_partners(rows: DataFrame, position: str, *keys: str, band_us: int) -> D
 
 
 def mt4_pair_counts(valid_trades: DataFrame, band_seconds: int = BAND_SECONDS,
-                    bin_seconds: int = COUNT_BIN_SECONDS) -> DataFrame:
+                    bin_seconds: int = COUNT_BIN_SECONDS, tasks: int = 0) -> DataFrame:
     """Per login, the number of (buy, sell) trade pairs opened at most ``band`` apart.
 
     Each buy counts the sells in its band, so every unordered pair is
-    counted once.  Only sells are copied into the halo.
+    counted once.  Only sells are copied into the halo.  At least ``tasks``
+    tasks share the work; see :func:`tasks_for`.
     """
     band_us, bin_us = band_seconds * _US, bin_seconds * _US
     x = _with_micros(
@@ -115,7 +132,7 @@ def mt4_pair_counts(valid_trades: DataFrame, band_seconds: int = BAND_SECONDS,
         ).select("login", "symbol", "cmd", "open_time"),
         "open_time",
     ).drop("open_time")
-    rows = _anchors_and_halo(x, bin_us, band_us, halo_filter=F.col("cmd") == 1)
+    rows = _spread(_anchors_and_halo(x, bin_us, band_us, halo_filter=F.col("cmd") == 1), tasks)
     sells = _in_band(F.when(F.col("cmd") == 1, 1), band_us=band_us)
     return (
         rows.withColumn("_partners", sells)
@@ -127,10 +144,11 @@ def mt4_pair_counts(valid_trades: DataFrame, band_seconds: int = BAND_SECONDS,
 
 
 def mt5_pair_counts(opens: DataFrame, band_seconds: int = BAND_SECONDS,
-                    bin_seconds: int = COUNT_BIN_SECONDS) -> DataFrame:
+                    bin_seconds: int = COUNT_BIN_SECONDS, tasks: int = 0) -> DataFrame:
     """Per login, the number of opening-deal pairs with different positions and actions within the band.
 
-    The per-login sum of partners counts each pair twice.
+    The per-login sum of partners counts each pair twice.  At least
+    ``tasks`` tasks share the work; see :func:`tasks_for`.
     """
     band_us, bin_us = band_seconds * _US, bin_seconds * _US
     x = _with_micros(
@@ -140,7 +158,7 @@ def mt5_pair_counts(opens: DataFrame, band_seconds: int = BAND_SECONDS,
         ).select("login", "symbol", "positionid", "action", "time"),
         "time",
     ).drop("time")
-    rows = _anchors_and_halo(x, bin_us, band_us)
+    rows = _spread(_anchors_and_halo(x, bin_us, band_us), tasks)
     return (
         with_partners(rows, "positionid", band_us=band_us)
         .where(F.col("_anchor"))

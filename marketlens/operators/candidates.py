@@ -20,15 +20,15 @@ RULES = ("short", "opposite", "coordinated")
 
 
 def with_opposite_partner(open_trades: DataFrame, band_seconds: int = bandpairs.BAND_SECONDS,
-                          bin_seconds: int = bandpairs.COUNT_BIN_SECONDS) -> DataFrame:
+                          bin_seconds: int = bandpairs.COUNT_BIN_SECONDS, tasks: int = 0) -> DataFrame:
     """Open trades with another one of their account, platform and symbol on another side within the band.
 
-    Columns: platform, trade_id.
+    Columns: platform, trade_id.  At least ``tasks`` tasks share the work.
     """
     keys = ["platform", "login", "symbol", "trade_id", "action"]
     rows = open_trades.select(*keys, timefn.epoch_micros(F.col("open_time")).alias("_t")).dropna()
     band = band_seconds * timefn.MICROS_PER_SECOND
-    near = bandpairs._anchors_and_halo(rows, bin_seconds * timefn.MICROS_PER_SECOND, band)
+    near = bandpairs._spread(bandpairs._anchors_and_halo(rows, bin_seconds * timefn.MICROS_PER_SECOND, band), tasks)
     return bandpairs.with_partners(near, "trade_id", "platform", band_us=band).where(
         F.col("_anchor") & (F.col("_partners") > 0)).select("platform", "trade_id")
 
@@ -67,7 +67,7 @@ def mark_candidates(mt4_trades: DataFrame, mt4_marks: DataFrame, mt5_deals: Data
         tr.mt5_short_positions(mt5_deals, mt5_marks).select(
             F.lit(tr.PLATFORM_MT5).alias("platform"), F.col("positionid").alias("trade_id")))
     found = short.withColumn("rule", F.lit("short")).unionByName(
-        with_opposite_partner(opened).withColumn("rule", F.lit("opposite"))).unionByName(
+        with_opposite_partner(opened, tasks=bandpairs.tasks_for(opened)).withColumn("rule", F.lit("opposite"))).unionByName(
         coordinated_trades(opened).withColumn("rule", F.lit("coordinated")))
     no_position = (F.col("platform") == tr.PLATFORM_MT5) & (F.coalesce("trade_id", F.lit(0)) == 0)
     return found.where(~no_position).groupBy("platform", "trade_id").agg(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
+from marketlens.operators import bandpairs
 from marketlens.operators import trades as tr
 from marketlens.plans.surveillance import METRICS_SCHEMA, platform_metrics
 from marketlens.sources import storage
@@ -111,7 +112,9 @@ def take_in(spark: SparkSession, store: str, mt4_trades: DataFrame, mt4_marks: D
         wanted = accounts.where(F.col("platform") == TABLES[table][0]).select(F.col("login").alias("account"))
         return rows.join(wanted, rows["login"].eqNullSafe(wanted["account"]), "left_semi")
 
-    fresh = platform_metrics(of_touched("mt4_trades"), mt4_marks, of_touched("mt5_deals"), mt5_marks)
+    tasks = max(bandpairs.tasks_for(*[spark.read.parquet(f"{store}/intake={m}/{table}") for m in [*done, n]])
+                for table in TABLES)
+    fresh = platform_metrics(of_touched("mt4_trades"), mt4_marks, of_touched("mt5_deals"), mt5_marks, False, tasks)
     _beside(accounts, fresh, METRICS).write.parquet(f"{here}/metrics")
     new = spark.read.schema(STORED_METRICS).parquet(f"{here}/metrics")
     old = stored_metrics(spark, store, done).withColumnsRenamed({m: f"old_{m}" for m in METRICS})

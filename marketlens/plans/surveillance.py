@@ -104,17 +104,20 @@ def mt5_opposite_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mt4_opposite_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per login, the number of MT4 opposite pairs within 30 s."""
-    return bandpairs.mt4_pair_counts(_mt4_valid(spark, tables_dir))
+    tasks = bandpairs.tasks_for(_t(spark, tables_dir, "mt4_trades"))
+    return bandpairs.mt4_pair_counts(_mt4_valid(spark, tables_dir), tasks=tasks)
 
 
 def mt5_opposite_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per login, the number of MT5 opposite opening pairs within 30 s, flagged positions included."""
-    return bandpairs.mt5_pair_counts(_mt5_opens(spark, tables_dir, exclude_marked=False))
+    tasks = bandpairs.tasks_for(_t(spark, tables_dir, "mt5_deals"))
+    return bandpairs.mt5_pair_counts(_mt5_opens(spark, tables_dir, exclude_marked=False), tasks=tasks)
 
 
 def mt5_opposite_pair_counts_unmarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`mt5_opposite_pair_counts`, with flagged positions left out."""
-    return bandpairs.mt5_pair_counts(_mt5_opens(spark, tables_dir, exclude_marked=True))
+    tasks = bandpairs.tasks_for(_t(spark, tables_dir, "mt5_deals"))
+    return bandpairs.mt5_pair_counts(_mt5_opens(spark, tables_dir, exclude_marked=True), tasks=tasks)
 
 
 # ---------------------------------------------------------------- the metrics report
@@ -130,20 +133,21 @@ def merge_metrics(short_counts: DataFrame, pair_counts: DataFrame) -> DataFrame:
 
 
 def platform_metrics(mt4_trades: DataFrame, mt4_marks: DataFrame, mt5_deals: DataFrame, mt5_marks: DataFrame,
-                     exclude_marked_mt5_pairs: bool = False) -> DataFrame:
+                     exclude_marked_mt5_pairs: bool = False, tasks: int = 0) -> DataFrame:
     """Per platform and login: sub-minute trades and opposite pairs within 30 s.
 
     MT4 and MT5 rows are stacked, never merged.  MT5 pairs read every
     opening deal unless ``exclude_marked_mt5_pairs`` applies the marks as
-    every other metric does.
+    every other metric does.  At least ``tasks`` tasks share the counting of
+    pairs.
     """
     mt4_valid = tr.unmarked_mt4(mt4_trades, mt4_marks)
     mt4 = merge_metrics(tr.short_trade_counts(tr.short_holds(mt4_valid), "ticket"),
-                        bandpairs.mt4_pair_counts(mt4_valid))
+                        bandpairs.mt4_pair_counts(mt4_valid, tasks=tasks))
     positions = tr.mt5_positions(mt5_deals, mt5_marks)
     opens_base = tr.unmarked_mt5(mt5_deals, mt5_marks) if exclude_marked_mt5_pairs else mt5_deals.distinct()
     mt5 = merge_metrics(tr.short_trade_counts(tr.short_holds(positions), "positionid"),
-                        bandpairs.mt5_pair_counts(tr.opening_deals(opens_base)))
+                        bandpairs.mt5_pair_counts(tr.opening_deals(opens_base), tasks=tasks))
     return mt4.select(F.lit(tr.PLATFORM_MT4).alias("platform"), "*").unionByName(
         mt5.select(F.lit(tr.PLATFORM_MT5).alias("platform"), "*"))
 
@@ -155,7 +159,8 @@ def rank_order() -> list:
 def platform_tagged_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metrics report with the platform each row comes from."""
     t = read_trades(spark, tables_dir)
-    return platform_metrics(t["mt4_trades"], t["mt4_marks"], t["mt5_deals"], t["mt5_marks"])
+    return platform_metrics(t["mt4_trades"], t["mt4_marks"], t["mt5_deals"], t["mt5_marks"],
+                            tasks=max(bandpairs.tasks_for(t[name]) for name in ("mt4_trades", "mt5_deals")))
 
 
 def trading_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

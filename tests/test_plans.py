@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from marketlens import schemas
+from marketlens.operators import bandpairs
 from marketlens.plans import quotes, review, surveillance
 from tests.helpers import data_root
 
@@ -46,3 +50,19 @@ def test_scans_prune_columns(spark):
     splan = shared._jdf.queryExecution().executedPlan().toString()
     assert "struct<ticket:bigint,login:int>" in splan
     assert "struct<deal:bigint,login:int>" in splan
+
+
+@pytest.mark.parametrize("name", ["platform_tagged_metrics"])
+def test_pairs_of_a_larger_table_are_counted_by_more_tasks(spark, tmp_path, monkeypatch, name):
+    opened = [dt.datetime(2024, 1, 1) + dt.timedelta(minutes=10 * (n // 2), seconds=n % 2) for n in range(40)]
+    rows = {
+        "mt4_trades": [(n, 1, t, t + dt.timedelta(hours=1), "EURUSD", n % 2) for n, t in enumerate(opened)],
+        "mt5_deals": [(n, n, 2, t, "EURUSD", n % 2, 0) for n, t in enumerate(opened)],
+    }
+    for table, (declared, _) in schemas.TRADE_TABLES.items():
+        spark.createDataFrame(rows.get(table, []), declared).write.parquet(f"{tmp_path}/{table}.parquet")
+    monkeypatch.setattr(bandpairs, "ROWS_PER_TASK", 2)
+    found = getattr(surveillance, name)(spark, str(tmp_path))
+    assert sorted((r.login, r.deals_1_minute, r.paired_deals_30_sec) for r in found.collect()) == [(1, 0, 20), (2, 0, 20)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and ", 20), REPARTITION_BY_NUM" in plan
