@@ -4,8 +4,8 @@ Every part of a frequent phrase is frequent itself.  A sample of the
 documents therefore proposes phrases, and one pass over all documents counts
 these and their border: phrases just outside, whose two longest parts are
 both inside.  If none of the border turns out to be frequent, nothing was
-missed.  Otherwise further passes count what the new phrases can extend to,
-until nothing new appears (Toivonen, VLDB 1996).
+missed (Toivonen, VLDB 1996).  Otherwise one more pass counts all that the
+new phrases can extend to, at any length, which is little text.
 
 These passes count 64-bit hashes.  A last one counts the frequent phrases by
 their text, so a shared hash can't add to a count.
@@ -74,18 +74,22 @@ class Grams:
     def candidates(self, known: Sieve | None, counted: Sieve | None) -> Iterator[np.ndarray]:
         """Hashes of all runs whose two longest parts are in ``known``, unless both are in ``counted``.
 
-        Without sieves these are all runs.  A single word has no parts.
+        Without sieves these are all runs.  A single word has no parts.  With
+        ``counted``, a run found here may itself be such a part, so that no
+        frequent run is left for another pass.
         """
         inside = {}
         for k in range(1, self.longest + 1):
             keys, wanted = self.keys(k), self.whole(k)
-            for sieve in (known, counted):
-                if sieve and k > 1:
-                    both = inside[sieve][:len(keys)] & inside[sieve][1:1 + len(keys)]
-                    wanted = wanted & (both if sieve is known else ~both)
-                if sieve:
-                    inside[sieve] = sieve.has(keys) & self.whole(k)
-            if k > 1 or not counted:
+            for sieve, parts in inside.items():
+                both = parts[:len(keys)] & parts[1:1 + len(keys)]
+                wanted = wanted & (both if sieve is known else ~both)
+            for sieve in filter(None, (known, counted)):
+                inside[sieve] = sieve.has(keys) & self.whole(k)
+            if not counted:
+                yield keys[wanted]
+            elif k > 1:
+                inside[known] |= wanted
                 yield keys[wanted]
 
 
@@ -163,12 +167,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, key: s
     proposed = keep(_count(sample, longest), max(1.0, SAMPLE_CAUTION * least / SAMPLE_SHARE), "proposed")
     known = Sieve(proposed)
     frequent = keep(_count(texts, longest, known), least, "frequent-0")
-    missed, step = frequent.join(proposed, "key", "left_anti"), 0
-    while not missed.isEmpty():
-        counted, known, step = known, Sieve(frequent.union(proposed)), step + 1
-        proposed = frequent.union(proposed)
-        found = keep(_count(texts, longest, known, counted), least, f"frequent-{step}")
-        missed, frequent = found.join(proposed, "key", "left_anti"), frequent.union(found).distinct()
+    if not frequent.join(proposed, "key", "left_anti").isEmpty():
+        more = _count(texts, longest, Sieve(frequent.union(proposed)), known)
+        frequent = frequent.union(keep(more, least, "frequent-1")).distinct()
     sieve = Sieve(frequent)
     return texts.select("group", "group_hash", "text").mapInArrow(
         lambda batches: _texts(batches, longest, sieve), "group string, phrase string, n long").groupBy(

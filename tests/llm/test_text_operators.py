@@ -97,7 +97,7 @@ def test_collocations_equal_brute_force(spark, rows, least, top):
 
 
 def test_phrases_that_the_sample_misses_are_found(spark, monkeypatch):
-    """With a sample that proposes nothing, every level needs a pass of its own."""
+    """With a sample that proposes nothing, phrases of every length are left to the pass after the first count."""
     monkeypatch.setattr(phrases, "SAMPLE_CAUTION", 1000)
     rows = [(i, "one two three four five six", "en") for i in range(12)] + [(99, "two three", "en")]
     got = {tuple(r) for r in phrases.collocations(make(spark, rows), least=10).collect()}
@@ -105,6 +105,16 @@ def test_phrases_that_the_sample_misses_are_found(spark, monkeypatch):
     assert max(len(r[2].split()) for r in got) == 5
 
 
+def test_one_more_pass_finds_missed_phrases_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SAMPLE_CAUTION", 1000)
+    passes, count = [], phrases._count
+    monkeypatch.setattr(phrases, "_count", lambda *given: passes.append(given) or count(*given))
+    rows = [(i, "one two three four five six", "en") for i in range(12)]
+    found = {r.phrase: r.n for r in phrases.frequent_phrases(make(spark, rows), least=10).collect()}
+    assert len(found) == 1 + 6 + 5 + 4 + 3 + 2 and found.pop("") == 72 and set(found.values()) == {12}
+    assert len(passes) == 3  # the sample, the first count and the one for what it missed
+
+
 def test_no_phrases_in_an_empty_table(spark):
     assert phrases.collocations(make(spark, [])).count() == 0
 
