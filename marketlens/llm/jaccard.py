@@ -273,6 +273,12 @@ def _open_groups(percent: int, best_only: bool):
     return compare
 
 
+def token_sets(texts: DataFrame, k: int, partitions: int) -> DataFrame:
+    """(node, tokens, counts) of each ``node`` once.  Texts are dealt first, as their sets take more room."""
+    return texts.repartition(partitions, "node").dropDuplicates(["node"]).select("text").mapInArrow(
+        _tokens(k), "node long, tokens array<long>, counts binary")
+
+
 def similar_pairs(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose token sets are similar, compared exactly."""
     left = tokens.select(F.col("node").alias("a"), F.col("tokens").alias("left"))
@@ -336,16 +342,15 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     # One document stands for each set that met another; the other texts stay where they are.
     last = F.lit((1 << 63) - 1)
     keyed.join(meetings.select("node").distinct(), "node").groupBy("node").agg(
-        F.min(F.struct(F.coalesce("key", last).alias("id"), "text_hash")).alias("one")).select("one.*").write.parquet(
+        F.min(F.struct(F.coalesce("key", last).alias("id"), "text_hash")).alias("one")).select("node", "one.*").write.parquet(
         f"{run_dir}/chosen")
     one = spark.read.parquet(f"{run_dir}/chosen")
     texts = mark_listed(rows.withColumn("id", F.coalesce("key", last)), one, ["id", "text_hash"]).where(
-        "may_be_listed").join(one, ["id", "text_hash"]).select("text")
+        "may_be_listed").join(one, ["id", "text_hash"]).select("node", "text")
     # Buckets keep the token sets in place, so that only the pairs move in the joins below.
     table = f"near_copies_{uuid.uuid4().hex}"
     partitions = min(MOST_BUCKETS, max(4 * buckets, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    texts.mapInArrow(_tokens(shingle_words), "node long, tokens array<long>, counts binary").repartition(
-        partitions, "node").dropDuplicates(["node"]).write.bucketBy(partitions, "node").sortBy("node").option(
+    token_sets(texts, shingle_words, partitions).write.bucketBy(partitions, "node").sortBy("node").option(
         "path", f"{run_dir}/tokens").saveAsTable(table)
     try:
         groups = similar_groups(meetings, spark.table(table), percent, 4 * buckets)

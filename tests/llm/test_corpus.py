@@ -84,6 +84,14 @@ def test_near_copies_equal_brute_force(docs, rows, nothing, k, percent):
     assert jaccard.near_copies(nothing).count() == 0
 
 
+def test_texts_move_instead_of_their_larger_token_sets(spark):
+    texts = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (2, "e f g")], "node long, text string")
+    sets = jaccard.token_sets(texts, 2, 3)
+    assert sorted(len(r.tokens) for r in sets.collect()) == [2, 3]
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Exchange hashpartitioning(node")
+
+
 def test_neighbours_reach_recall_and_skip_odd_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(3000, 16))
