@@ -52,7 +52,7 @@ def test_scans_prune_columns(spark):
     assert "struct<deal:bigint,login:int>" in splan
 
 
-@pytest.mark.parametrize("name", ["platform_tagged_metrics", "trading_metrics"])
+@pytest.mark.parametrize("name", ["platform_tagged_metrics", "trading_metrics", "top_accounts"])
 def test_pairs_of_a_larger_table_are_counted_by_more_tasks(spark, tmp_path, monkeypatch, name):
     opened = [dt.datetime(2024, 1, 1) + dt.timedelta(minutes=10 * (n // 2), seconds=n % 2) for n in range(40)]
     rows = {
