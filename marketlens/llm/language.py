@@ -10,7 +10,7 @@ temperature.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,8 +96,25 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return df, total
 
 
-def sparse_rows(labelled: DataFrame) -> list:
-    """Features and term frequencies of each text of (language, draw, text), without the texts."""
+class Examples:
+    """Training rows (features, values, class) in the packed form in which they arrive; each is unpacked when read."""
+
+    def __init__(self, rows: pa.Table, order: np.ndarray, idf: np.ndarray, languages: list[str]) -> None:
+        self.rows, self.order, self.idf, self.languages = rows, order, idf, languages
+
+    def __len__(self) -> int:
+        return len(self.order)
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        lang, found, share = (self.rows[c] for c in ("lang", "found", "share"))
+        for i in self.order.tolist():
+            features = np.frombuffer(found[i].as_py(), "<u2").astype(np.int64)
+            yield (features, np.frombuffer(share[i].as_py(), "<f4") * self.idf[features],
+                   self.languages.index(lang[i].as_py()))
+
+
+def sparse_rows(labelled: DataFrame) -> pa.Table:
+    """Features and term frequencies of each text of (language, draw, text), without the texts, in a fixed order."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,11 +128,11 @@ def sparse_rows(labelled: DataFrame) -> list:
             yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(found, pa.binary()),
                                               pa.array(share, pa.binary())], names=["lang", "draw", "found", "share"])
 
-    rows = labelled.mapInArrow(extract, "lang string, draw double, found binary, share binary").toArrow().to_pylist()
-    return sorted(rows, key=lambda r: (r["draw"], r["lang"], r["found"]))
+    rows = labelled.mapInArrow(extract, "lang string, draw double, found binary, share binary").toArrow()
+    return rows.sort_by([(c, "ascending") for c in ("draw", "lang", "found")])
 
 
-def follow_the_regularised_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int, epochs: int = 3,
+def follow_the_regularised_leader(rows: Iterable[tuple[np.ndarray, np.ndarray, int]], classes: int, epochs: int = 3,
                                   alpha: float = 2.0, beta: float = 1.0, l1: float = 1e-4,
                                   l2: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and biases of a softmax model; a row is (features, values, class)."""
@@ -169,14 +186,9 @@ def train(docs: DataFrame, usable: Column, sample_per_language: int = 1500, key:
     sample = sparse_rows(known.select(known[lang].alias("lang"), draw.alias("draw"), known[text].alias("text")).where(
         F.col("draw") < share[F.col("lang")]))
     idf = np.log((1 + total) / (1 + df)) + 0.1
-    rows = []
-    for r in sample:
-        features = np.frombuffer(r["found"], "<u2").astype(np.int64)
-        rows.append((features, np.frombuffer(r["share"], "<f4") * idf[features], languages.index(r["lang"])))
-    order = np.random.default_rng(0).permutation(len(rows))
-    rows = [rows[i] for i in order]
-    held = rows[:len(rows) // 5]
-    weights, bias = follow_the_regularised_leader(rows[len(held):], len(languages))
+    order = np.random.default_rng(0).permutation(len(sample))
+    held, rest = (Examples(sample, part, idf, languages) for part in np.split(order, [len(order) // 5]))
+    weights, bias = follow_the_regularised_leader(rest, len(languages))
     logits = np.array([x @ weights[f] + bias for f, x, _ in held]).reshape(len(held), len(languages))
     model = Model(languages, idf.astype(np.float32), weights.astype(np.float32), bias)
     model.temperature = best_temperature(logits, np.array([k for _, _, k in held], int))

@@ -177,6 +177,13 @@ def test_holding_quantiles_within_rank_tolerance(spark):
             assert values[lo - 1] <= got <= values[hi - 1]
 
 
+def test_components_that_are_stars_already_take_no_round(spark, monkeypatch):
+    edges = spark.createDataFrame([(1, 2), (3, 1), (1, 4), (6, 5), (7, 7)], "src long, dst long")
+    monkeypatch.setattr(graph, "_large_star", None)
+    got = {tuple(r) for r in graph.connected_components(edges).collect()}
+    assert got == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 5), (7, 7)}
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(11)
     edges = [(rng.randint(1, 60), rng.randint(1, 60)) for _ in range(70)] + [(100, 101), (101, 102), (102, 103)]
