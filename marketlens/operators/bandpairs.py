@@ -83,10 +83,14 @@ def tasks_for(*tables: DataFrame) -> int:
 
 
 def _spread(rows: DataFrame, tasks: int) -> DataFrame:
-    """Deals whole bins over ``tasks`` tasks if the session's shuffle partitions are fewer."""
-    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    """Deals whole bins over at least ``tasks`` tasks, and as many as can run at once.
+
+    Spark would merge the partitions of a shuffle by their compressed size,
+    however many there are, and a merged one can hold many times the rows.
+    """
+    if tasks <= 1:
         return rows
-    return rows.repartition(tasks, "login", "symbol", "_bin")
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), "login", "symbol", "_bin")
 
 
 def _in_band(counted: Column, *keys: str, band_us: int) -> Column:

@@ -36,17 +36,29 @@ def flagged_marks(mt4_marks: DataFrame, mt5_marks: DataFrame) -> DataFrame:
     return mt4.unionByName(mt5)
 
 
-def unmarked_mt4(trades: DataFrame, marks: DataFrame) -> DataFrame:
+def distinct_rows(rows: DataFrame, tasks: int = 0) -> DataFrame:
+    """Each row once, compared by at least ``tasks`` tasks.
+
+    Hardly any rows repeat.  Spark would first look for repeats where it
+    reads the files and so keep nearly all rows of a large file part in
+    memory; dealing the rows out first leaves each task its share.
+    """
+    if tasks <= 1:
+        return rows.distinct()
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *rows.columns).distinct()
+
+
+def unmarked_mt4(trades: DataFrame, marks: DataFrame, tasks: int = 0) -> DataFrame:
     """Distinct MT4 trades whose ticket is not flagged.
 
     Tickets are never null, so a plain anti join is exact.  ``distinct``
     groups on every column, so later row filters are pushed below it.
     """
-    kept = trades.distinct().join(flagged_keys(marks, "ticket"), "ticket", "left_anti")
+    kept = distinct_rows(trades, tasks).join(flagged_keys(marks, "ticket"), "ticket", "left_anti")
     return kept.select(*trades.columns)
 
 
-def unmarked_mt5(deals: DataFrame, marks: DataFrame) -> DataFrame:
+def unmarked_mt5(deals: DataFrame, marks: DataFrame, tasks: int = 0) -> DataFrame:
     """Distinct MT5 deals whose position is not flagged, with ``NOT IN`` null semantics.
 
     A deal without a position survives only when nothing at all is flagged.
@@ -55,7 +67,7 @@ def unmarked_mt5(deals: DataFrame, marks: DataFrame) -> DataFrame:
     once as a scalar subquery.
     """
     flagged = flagged_keys(marks, "positionid")
-    kept = deals.distinct().join(flagged, "positionid", "left_anti")
+    kept = distinct_rows(deals, tasks).join(flagged, "positionid", "left_anti")
     return kept.where(F.col("positionid").isNotNull() | ~flagged.exists()).select(*deals.columns)
 
 
@@ -119,9 +131,9 @@ def mt4_short_trades(trades: DataFrame, marks: DataFrame) -> DataFrame:
         "ticket", "login", "symbol", "cmd", "open_time", "close_time", "hold_seconds")
 
 
-def mt5_positions(deals: DataFrame, marks: DataFrame) -> DataFrame:
+def mt5_positions(deals: DataFrame, marks: DataFrame, tasks: int = 0) -> DataFrame:
     """Intervals of unmarked MT5 positions."""
-    return position_lifecycle(unmarked_mt5(deals, marks))
+    return position_lifecycle(unmarked_mt5(deals, marks, tasks))
 
 
 def mt5_short_positions(deals: DataFrame, marks: DataFrame) -> DataFrame:

@@ -83,12 +83,15 @@ def mt5_short_position_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- opposite pairs
 
 def _mt4_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.unmarked_mt4(_t(spark, tables_dir, "mt4_trades"), _t(spark, tables_dir, "mt4_marks"))
+    trades = _t(spark, tables_dir, "mt4_trades")
+    return tr.unmarked_mt4(trades, _t(spark, tables_dir, "mt4_marks"), bandpairs.tasks_for(trades))
 
 
 def _mt5_opens(spark: SparkSession, tables_dir: str, exclude_marked: bool) -> DataFrame:
     deals = _t(spark, tables_dir, "mt5_deals")
-    base = tr.unmarked_mt5(deals, _t(spark, tables_dir, "mt5_marks")) if exclude_marked else deals.distinct()
+    tasks = bandpairs.tasks_for(deals)
+    base = (tr.unmarked_mt5(deals, _t(spark, tables_dir, "mt5_marks"), tasks) if exclude_marked
+            else tr.distinct_rows(deals, tasks))
     return tr.opening_deals(base)
 
 
@@ -138,14 +141,15 @@ def platform_metrics(mt4_trades: DataFrame, mt4_marks: DataFrame, mt5_deals: Dat
 
     MT4 and MT5 rows are stacked, never merged.  MT5 pairs read every
     opening deal unless ``exclude_marked_mt5_pairs`` applies the marks as
-    every other metric does.  At least ``tasks`` tasks share the counting of
-    pairs.
+    every other metric does.  At least ``tasks`` tasks share the search for
+    repeated rows and the counting of pairs.
     """
-    mt4_valid = tr.unmarked_mt4(mt4_trades, mt4_marks)
+    mt4_valid = tr.unmarked_mt4(mt4_trades, mt4_marks, tasks)
     mt4 = merge_metrics(tr.short_trade_counts(tr.short_holds(mt4_valid), "ticket"),
                         bandpairs.mt4_pair_counts(mt4_valid, tasks=tasks))
-    positions = tr.mt5_positions(mt5_deals, mt5_marks)
-    opens_base = tr.unmarked_mt5(mt5_deals, mt5_marks) if exclude_marked_mt5_pairs else mt5_deals.distinct()
+    positions = tr.mt5_positions(mt5_deals, mt5_marks, tasks)
+    opens_base = (tr.unmarked_mt5(mt5_deals, mt5_marks, tasks) if exclude_marked_mt5_pairs
+                  else tr.distinct_rows(mt5_deals, tasks))
     mt5 = merge_metrics(tr.short_trade_counts(tr.short_holds(positions), "positionid"),
                         bandpairs.mt5_pair_counts(tr.opening_deals(opens_base), tasks=tasks))
     return mt4.select(F.lit(tr.PLATFORM_MT4).alias("platform"), "*").unionByName(

@@ -66,3 +66,23 @@ def test_pairs_of_a_larger_table_are_counted_by_more_tasks(spark, tmp_path, monk
     assert sorted((r.login, r.deals_1_minute, r.paired_deals_30_sec) for r in found.collect()) == [(1, 0, 20), (2, 0, 20)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan and ", 20), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("name", ["trading_metrics"])
+def test_rows_of_a_larger_table_are_dealt_out_before_repeats_are_dropped(spark, tmp_path, monkeypatch, name):
+    opened = [dt.datetime(2024, 1, 1) + dt.timedelta(minutes=10 * (n // 2), seconds=n % 2) for n in range(40)]
+    deals = [(n, n, 2, t, "EURUSD", n % 2, 0) for n, t in enumerate(opened)]
+    for table, (declared, _) in schemas.TRADE_TABLES.items():
+        spark.createDataFrame(deals * 2 if table == "mt5_deals" else [], declared).write.parquet(f"{tmp_path}/{table}.parquet")
+    monkeypatch.setattr(bandpairs, "ROWS_PER_TASK", 2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        found = getattr(surveillance, name)(spark, str(tmp_path))
+        assert [tuple(r)[-3:] for r in found.collect()] == [(2, 0, 20)]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert any("hashpartitioning(deal" in line and ", 40)" in line for line in dealt)
+    assert any("_bin" in line and ", 40)" in line for line in dealt)
