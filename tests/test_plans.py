@@ -68,7 +68,7 @@ def test_pairs_of_a_larger_table_are_counted_by_more_tasks(spark, tmp_path, monk
     assert "REPARTITION_BY_NUM" in plan and ", 20), REPARTITION_BY_NUM" in plan
 
 
-@pytest.mark.parametrize("name", ["trading_metrics"])
+@pytest.mark.parametrize("name", ["trading_metrics", "top_accounts"])
 def test_rows_of_a_larger_table_are_dealt_out_before_repeats_are_dropped(spark, tmp_path, monkeypatch, name):
     opened = [dt.datetime(2024, 1, 1) + dt.timedelta(minutes=10 * (n // 2), seconds=n % 2) for n in range(40)]
     deals = [(n, n, 2, t, "EURUSD", n % 2, 0) for n, t in enumerate(opened)]
