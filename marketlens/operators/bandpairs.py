@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import timefn
+from marketlens.operators.trades import dealt_out
 
 BAND_SECONDS = 30
 # Coarse bin width for counting.  Wider bins copy fewer halo rows
@@ -88,9 +89,7 @@ def _spread(rows: DataFrame, tasks: int) -> DataFrame:
     Spark would merge the partitions of a shuffle by their compressed size,
     however many there are, and a merged one can hold many times the rows.
     """
-    if tasks <= 1:
-        return rows
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), "login", "symbol", "_bin")
+    return dealt_out(rows, tasks, "login", "symbol", "_bin")
 
 
 def _in_band(counted: Column, *keys: str, band_us: int) -> Column:

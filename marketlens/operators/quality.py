@@ -109,12 +109,13 @@ def holding_time_quantiles(holds: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("_q")[2].alias("p99"))
 
 
-def holds(mt4_trades: DataFrame, mt4_marks: DataFrame, mt5_deals: DataFrame, mt5_marks: DataFrame) -> DataFrame:
+def holds(mt4_trades: DataFrame, mt4_marks: DataFrame, mt5_deals: DataFrame, mt5_marks: DataFrame,
+          tasks: int = 0) -> DataFrame:
     """Non-negative holding times of unmarked MT4 trades and MT5 positions with a login."""
     nonneg = (F.col("close_time") - F.col("open_time")) >= F.expr("INTERVAL '0' SECOND")
-    mt4 = tr.unmarked_mt4(mt4_trades, mt4_marks).where(
+    mt4 = tr.unmarked_mt4(mt4_trades, mt4_marks, tasks).where(
         F.col("login").isNotNull() & F.col("open_time").isNotNull() & F.col("close_time").isNotNull() & nonneg)
-    mt5 = tr.mt5_positions(mt5_deals, mt5_marks).where(F.col("login").isNotNull() & nonneg)
+    mt5 = tr.mt5_positions(mt5_deals, mt5_marks, tasks).where(F.col("login").isNotNull() & nonneg)
     hold = timefn.seconds_between(F.col("open_time"), F.col("close_time")).alias("hold_seconds")
     return reduce(DataFrame.unionByName, [
         mt4.select(F.lit(tr.PLATFORM_MT4).alias("platform"), "login", hold),

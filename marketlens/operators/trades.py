@@ -36,16 +36,25 @@ def flagged_marks(mt4_marks: DataFrame, mt5_marks: DataFrame) -> DataFrame:
     return mt4.unionByName(mt5)
 
 
-def distinct_rows(rows: DataFrame, tasks: int = 0) -> DataFrame:
-    """Each row once, compared by at least ``tasks`` tasks.
+def dealt_out(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Deals rows with equal ``keys`` to one of at least ``tasks`` tasks, and of as many as can run at once.
+
+    Joins and groupings on the keys then share the work among as many.
+    Otherwise they take the session's fixed number, however large the table.
+    """
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def distinct_rows(rows: DataFrame, tasks: int = 0, *keys: str) -> DataFrame:
+    """Each row once, compared by at least ``tasks`` tasks that hold all rows with equal ``keys`` (default: all columns).
 
     Hardly any rows repeat.  Spark would first look for repeats where it
     reads the files and so keep nearly all rows of a large file part in
     memory; dealing the rows out first leaves each task its share.
     """
-    if tasks <= 1:
-        return rows.distinct()
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *rows.columns).distinct()
+    return dealt_out(rows, tasks, *(keys or rows.columns)).distinct()
 
 
 def unmarked_mt4(trades: DataFrame, marks: DataFrame, tasks: int = 0) -> DataFrame:
@@ -54,21 +63,26 @@ def unmarked_mt4(trades: DataFrame, marks: DataFrame, tasks: int = 0) -> DataFra
     Tickets are never null, so a plain anti join is exact.  ``distinct``
     groups on every column, so later row filters are pushed below it.
     """
-    kept = distinct_rows(trades, tasks).join(flagged_keys(marks, "ticket"), "ticket", "left_anti")
+    kept = distinct_rows(trades, tasks, "ticket").join(flagged_keys(marks, "ticket"), "ticket", "left_anti")
     return kept.select(*trades.columns)
 
 
-def unmarked_mt5(deals: DataFrame, marks: DataFrame, tasks: int = 0) -> DataFrame:
-    """Distinct MT5 deals whose position is not flagged, with ``NOT IN`` null semantics.
+def unmarked_positions(rows: DataFrame, marks: DataFrame, tasks: int = 0) -> DataFrame:
+    """MT5 rows whose position is not flagged, with ``NOT IN`` null semantics.
 
-    A deal without a position survives only when nothing at all is flagged.
+    A row without a position survives only when nothing at all is flagged.
     The anti join shuffles (or broadcasts, when AQE measures the flagged set
     as small); the emptiness test is an uncorrelated EXISTS that Spark runs
     once as a scalar subquery.
     """
     flagged = flagged_keys(marks, "positionid")
-    kept = distinct_rows(deals, tasks).join(flagged, "positionid", "left_anti")
-    return kept.where(F.col("positionid").isNotNull() | ~flagged.exists()).select(*deals.columns)
+    kept = rows.join(dealt_out(flagged, tasks, "positionid"), "positionid", "left_anti")
+    return kept.where(F.col("positionid").isNotNull() | ~flagged.exists()).select(*rows.columns)
+
+
+def unmarked_mt5(deals: DataFrame, marks: DataFrame, tasks: int = 0) -> DataFrame:
+    """Distinct MT5 deals whose position is not flagged; see :func:`unmarked_positions`."""
+    return unmarked_positions(distinct_rows(deals, tasks), marks, tasks)
 
 
 def position_lifecycle(deals: DataFrame) -> DataFrame:
@@ -125,20 +139,26 @@ def short_trade_counts(short_rows: DataFrame, key: str) -> DataFrame:
     return short_rows.groupBy("login").agg(F.count(key).alias("deals_1_minute"))
 
 
-def mt4_short_trades(trades: DataFrame, marks: DataFrame) -> DataFrame:
+def mt4_short_trades(trades: DataFrame, marks: DataFrame, tasks: int = 0) -> DataFrame:
     """Unmarked MT4 trades held under a minute (any cmd)."""
-    return short_holds(unmarked_mt4(trades, marks)).select(
+    return short_holds(unmarked_mt4(trades, marks, tasks)).select(
         "ticket", "login", "symbol", "cmd", "open_time", "close_time", "hold_seconds")
 
 
 def mt5_positions(deals: DataFrame, marks: DataFrame, tasks: int = 0) -> DataFrame:
-    """Intervals of unmarked MT5 positions."""
-    return position_lifecycle(unmarked_mt5(deals, marks, tasks))
+    """Intervals of unmarked MT5 positions.
+
+    A mark flags all deals of a position, so it is looked up once, after
+    they are folded.  Deals are dealt out by position and login, because
+    those without a position may be many.
+    """
+    positions = position_lifecycle(distinct_rows(deals, tasks, "positionid", "login"))
+    return unmarked_positions(positions, marks, tasks)
 
 
-def mt5_short_positions(deals: DataFrame, marks: DataFrame) -> DataFrame:
+def mt5_short_positions(deals: DataFrame, marks: DataFrame, tasks: int = 0) -> DataFrame:
     """Unmarked MT5 positions held under a minute."""
-    return short_holds(mt5_positions(deals, marks)).select(
+    return short_holds(mt5_positions(deals, marks, tasks)).select(
         "positionid", "login", "open_time", "close_time", "hold_seconds")
 
 

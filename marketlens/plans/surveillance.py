@@ -51,18 +51,21 @@ def unmarked_mt5_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mt5_position_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmarked MT5 positions with first opening and last closing time."""
-    return tr.mt5_positions(_t(spark, tables_dir, "mt5_deals"), _t(spark, tables_dir, "mt5_marks")).select(
+    deals = _t(spark, tables_dir, "mt5_deals")
+    return tr.mt5_positions(deals, _t(spark, tables_dir, "mt5_marks"), bandpairs.tasks_for(deals)).select(
         "positionid", "login", "open_time", "close_time")
 
 
 def mt4_short_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmarked MT4 trades held from 0 s up to, but excluding, one minute."""
-    return tr.mt4_short_trades(_t(spark, tables_dir, "mt4_trades"), _t(spark, tables_dir, "mt4_marks"))
+    trades = _t(spark, tables_dir, "mt4_trades")
+    return tr.mt4_short_trades(trades, _t(spark, tables_dir, "mt4_marks"), bandpairs.tasks_for(trades))
 
 
 def mt5_short_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmarked MT5 positions held from 0 s up to, but excluding, one minute."""
-    return tr.mt5_short_positions(_t(spark, tables_dir, "mt5_deals"), _t(spark, tables_dir, "mt5_marks"))
+    deals = _t(spark, tables_dir, "mt5_deals")
+    return tr.mt5_short_positions(deals, _t(spark, tables_dir, "mt5_marks"), bandpairs.tasks_for(deals))
 
 
 def mt5_open_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,5 +321,6 @@ def shared_platform_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holding_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 holding time per platform and login."""
     t = read_trades(spark, tables_dir)
+    tasks = max(bandpairs.tasks_for(t[name]) for name in ("mt4_trades", "mt5_deals"))
     return quality.holding_time_quantiles(quality.holds(t["mt4_trades"], t["mt4_marks"], t["mt5_deals"],
-                                                        t["mt5_marks"]))
+                                                        t["mt5_marks"], tasks))

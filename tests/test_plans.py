@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -86,3 +87,36 @@ def test_rows_of_a_larger_table_are_dealt_out_before_repeats_are_dropped(spark,
     dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
     assert any("hashpartitioning(deal" in line and ", 40)" in line for line in dealt)
     assert any("_bin" in line and ", 40)" in line for line in dealt)
+
+
+@pytest.mark.parametrize("name", ["top_accounts", "mt5_position_lifecycle", "mt5_short_position_counts",
+                                  "mt4_short_trade_counts", "holding_time_quantiles"])
+def test_marks_of_a_larger_table_are_looked_up_by_more_tasks(spark, tmp_path, monkeypatch, name):
+    opened = [dt.datetime(2024, 1, 1) + dt.timedelta(hours=n) for n in range(40)]
+    rows = {
+        "mt4_trades": [(n, 1, t, t + dt.timedelta(seconds=5), "EURUSD", 0) for n, t in enumerate(opened)],
+        "mt4_marks": [(n, "1") for n in range(10)],
+        "mt5_deals": [(2 * n + e, None if n == 39 else n, 2, t + dt.timedelta(seconds=5 * e), "EURUSD", e, e)
+                      for n, t in enumerate(opened) for e in (0, 1)],
+        "mt5_marks": [(n, "1") for n in range(20)],
+    }
+    for table, (declared, _) in schemas.TRADE_TABLES.items():
+        spark.createDataFrame(rows[table], declared).write.parquet(f"{tmp_path}/{table}.parquet")
+    monkeypatch.setattr(bandpairs, "ROWS_PER_TASK", 2)
+    expected = {
+        "top_accounts": [(1, 1, 30, 0), (2, 2, 19, 0)],
+        "mt5_position_lifecycle": [(n, 2, opened[n], opened[n] + dt.timedelta(seconds=5)) for n in range(20, 39)],
+        "mt5_short_position_counts": [(2, 19)],
+        "mt4_short_trade_counts": [(1, 30)],
+        "holding_time_quantiles": [("MT4", 1, 30, 5, 5, 5), ("MT5", 2, 19, 5, 5, 5)],
+    }
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if too many trades were flagged for a broadcast
+    try:
+        found = getattr(surveillance, name)(spark, str(tmp_path))
+        assert sorted(map(tuple, found.collect())) == expected[name]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    by_key = re.findall(r"hashpartitioning\((?:ticket|positionid)#\d+L?(?:, login#\d+)?, (\d+)\)", plan)
+    assert by_key and min(map(int, by_key)) >= 20
